@@ -212,8 +212,8 @@ def debt_as_of_month_end(ledger: Ledger, first_month: dt.date = dt.date(2021, 1,
 def exact_median(sorted_values: F.Column) -> F.Column:
     """Median of a sorted decimal(10,2) array, exact: the mean of the two middle values when even."""
     n = F.size(sorted_values)
-    upper = F.element_at(sorted_values, (F.floor(n / 2) + 1).cast("int"))
-    lower = F.element_at(sorted_values, F.greatest(F.floor(n / 2).cast("int"), F.lit(1)))
+    upper = F.try_element_at(sorted_values, (F.floor(n / 2) + 1).cast("int"))
+    lower = F.try_element_at(sorted_values, F.greatest(F.floor(n / 2).cast("int"), F.lit(1)))
     return F.when(n == 0, F.lit(None)).when(n % 2 == 1, upper.cast("decimal(12,3)")).otherwise(
         ((lower + upper) / F.lit(2)).cast("decimal(12,3)")
     )
