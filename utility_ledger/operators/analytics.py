@@ -17,7 +17,8 @@ from utility_ledger.operators import billing
 from utility_ledger.sources.tables import Ledger
 
 SUM = "decimal(31,4)"
-ZERO = F.lit(0).cast(SUM)
+def zero() -> F.Column:
+    return F.lit(0).cast(SUM)
 
 
 def _owed(df: DataFrame, *keys: str) -> DataFrame:
@@ -47,7 +48,7 @@ def user_debt_overview(ledger: Ledger) -> DataFrame:
         .select(
             "user_id",
             F.coalesce("apartments", F.lit(0).cast("bigint")).alias("apartments"),
-            F.coalesce(F.col("owed").cast(SUM), ZERO).alias("owed"),
+            F.coalesce(F.col("owed").cast(SUM), zero()).alias("owed"),
             F.coalesce("unpaid_bills", F.lit(0).cast("bigint")).alias("unpaid_bills"),
         )
     )
@@ -115,7 +116,7 @@ def collection_rate_by_period(ledger: Ledger) -> DataFrame:
             F.count("*").alias("bills"),
             F.count_if(paid).alias("paid_bills"),
             F.sum("amount").cast(SUM).alias("billed"),
-            F.coalesce(F.sum(F.when(paid, F.col("amount"))).cast(SUM), ZERO).alias("paid"),
+            F.coalesce(F.sum(F.when(paid, F.col("amount"))).cast(SUM), zero()).alias("paid"),
         )
         .withColumn(
             "paid_share",
@@ -202,7 +203,7 @@ def debt_as_of_month_end(ledger: Ledger, first_month: dt.date = dt.date(2021, 1,
         calendar.join(money, "k", "left").join(owing, "k", "left")
         .select(
             F.last_day(F.add_months(date_lit(first_month), F.col("k"))).alias("month_end"),
-            F.coalesce(F.sum("amount").over(running), ZERO).cast(SUM).alias("outstanding"),
+            F.coalesce(F.sum("amount").over(running), zero()).cast(SUM).alias("outstanding"),
             F.coalesce(F.sum("n").over(running), F.lit(0)).cast("bigint").alias("bills"),
             F.coalesce(F.sum("a").over(running), F.lit(0)).cast("bigint").alias("apartments"),
         )
@@ -353,7 +354,7 @@ def co_owned_apartments(ledger: Ledger) -> DataFrame:
         .filter(F.size("owners") >= 2)
     )
     return owners.join(apartment_debts(ledger), "apart_id", "left").select(
-        "apart_id", "owners", F.coalesce(F.col("owed").cast(SUM), ZERO).alias("owed"),
+        "apart_id", "owners", F.coalesce(F.col("owed").cast(SUM), zero()).alias("owed"),
     )
 
 
