@@ -8,6 +8,8 @@ without any Python in the path.
 
 Messages are decoded first and deduplicated after, so the shuffle that collapses
 redelivered copies carries the narrow decoded columns instead of raw bodies.
+Copies are whole-row copies (equal message_id means equal kind, ts and body),
+so deduplication groups on all columns with a hash aggregate.
 """
 
 from __future__ import annotations
@@ -35,23 +37,6 @@ def _is_type(v: Column, name: str) -> Column:
     return F.coalesce(F.schema_of_variant(v) == F.lit(name), F.lit(False))
 
 
-def _valid_bill_element(x: Column) -> Column:
-    """A JSON null, a JSON integer, or text of ASCII digits that fits a bigint."""
-    kind = F.schema_of_variant(x)
-    return (
-        F.is_variant_null(x)
-        | kind.isin(INTEGER_TYPES)
-        | ((kind == "STRING") & digits_to_bigint(F.try_variant_get(x, "$", "string")).isNotNull())
-    )
-
-
-def _bill_element_id(x: Column) -> Column:
-    text = F.try_variant_get(x, "$", "string")
-    return F.when(F.schema_of_variant(x) == "STRING", digits_to_bigint(text)).otherwise(
-        F.try_variant_get(x, "$", "bigint")
-    )
-
-
 def decode(messages: DataFrame) -> DataFrame:
     """One row per distinct message_id with every request field decoded.
 
@@ -59,36 +44,74 @@ def decode(messages: DataFrame) -> DataFrame:
     queue_name, apartment_id, apart_id, has_date_up, date_up, has_date_down,
     date_down, bills_id (elements as text), bill_ids (elements as bigint),
     bills_is_list, bills_valid.
+
+    The body is parsed once; later steps read fields of the parsed value. The
+    steps are separate projections so each parsed value is computed once per row.
     """
-    v = F.try_parse_json(F.col("body"))
-    body_object = v.isNotNull() & F.col("body").rlike(r"^\s*\{")
-    request_body = _get(v, "$.request_body")
-    readable = body_object & _is_object(request_body)
-    has_queue = _is_type(_get(v, "$.request_body.queue_name"), "STRING")
-    bills_v = _get(v, "$.request_body.bills_id")
-    bills_is_list = readable & F.coalesce(F.schema_of_variant(bills_v).startswith("ARRAY"), F.lit(False))
-    elements = F.try_variant_get(v, "$.request_body.bills_id", "array<variant>")
+    parsed = messages.select(
+        "message_id", "kind", "ts",
+        F.try_parse_json(F.col("body")).alias("v"),
+        F.col("body").rlike(r"^\s*\{").alias("_brace"),
+    )
+    fields = parsed.select(
+        "message_id", "kind", "ts",
+        (F.col("v").isNotNull() & F.col("_brace")).alias("_object"),
+        _get(F.col("v"), "$.request_body").alias("_rb"),
+        _get(F.col("v"), "$.request_body.queue_name").alias("_qn"),
+        _get(F.col("v"), "$.request_body.bills_id").alias("_ids"),
+        _get(F.col("v"), "$.request_body.date_up").alias("_up"),
+        _get(F.col("v"), "$.request_body.date_down").alias("_down"),
+        _get(F.col("v"), "$.path_params.apartment_id", "string").alias("_apartment"),
+    )
+    typed = fields.select(
+        "*",
+        (F.col("_object") & _is_object(F.col("_rb"))).alias("_readable"),
+        _is_type(F.col("_qn"), "STRING").alias("_has_queue"),
+        F.coalesce(F.schema_of_variant(F.col("_ids")).startswith("ARRAY"), F.lit(False)).alias("_is_list"),
+    ).select(
+        "*",
+        F.when(F.col("_readable") & F.col("_is_list"), F.transform(
+            F.try_variant_get(F.col("_ids"), "$", "array<variant>"),
+            lambda x: F.struct(
+                F.schema_of_variant(x).alias("t"),
+                F.try_variant_get(x, "$", "string").alias("s"),
+                F.is_variant_null(x).alias("n"),
+                F.try_variant_get(x, "$", "bigint").alias("i"),
+            ),
+        )).alias("_elements"),
+    )
+    readable, has_queue = F.col("_readable"), F.col("_has_queue")
 
     def when_readable(c: Column) -> Column:
         return F.when(readable, c)
 
-    decoded = messages.select(
+    def element_id(e: Column) -> Column:
+        return F.when(e["t"] == "STRING", digits_to_bigint(e["s"])).otherwise(e["i"])
+
+    def element_valid(e: Column) -> Column:
+        return e["n"] | e["t"].isin(INTEGER_TYPES) | ((e["t"] == "STRING") & digits_to_bigint(e["s"]).isNotNull())
+
+    bills_is_list = F.col("_elements").isNotNull()
+    decoded = typed.select(
         "message_id", "kind", "ts",
         (readable & has_queue).alias("answerable"),
-        F.when(~body_object, "not_json").when(~readable, "no_request_body").when(~has_queue, "no_queue_name")
+        F.when(~F.col("_object"), "not_json").when(~readable, "no_request_body").when(~has_queue, "no_queue_name")
         .alias("reason"),
-        when_readable(F.when(has_queue, _get(v, "$.request_body.queue_name", "string"))).alias("queue_name"),
-        when_readable(_get(v, "$.path_params.apartment_id", "string")).alias("apartment_id"),
-        (readable & _get(v, "$.request_body.date_up").isNotNull()).alias("has_date_up"),
-        when_readable(_get(v, "$.request_body.date_up", "string")).alias("date_up"),
-        (readable & _get(v, "$.request_body.date_down").isNotNull()).alias("has_date_down"),
-        when_readable(_get(v, "$.request_body.date_down", "string")).alias("date_down"),
-        F.when(bills_is_list, F.transform(elements, lambda x: F.try_variant_get(x, "$", "string"))).alias("bills_id"),
-        F.when(bills_is_list, F.transform(elements, _bill_element_id)).alias("bill_ids"),
+        when_readable(F.when(has_queue, F.try_variant_get(F.col("_qn"), "$", "string"))).alias("queue_name"),
+        when_readable(F.col("_apartment")).alias("apartment_id"),
+        (readable & F.col("_up").isNotNull()).alias("has_date_up"),
+        when_readable(F.try_variant_get(F.col("_up"), "$", "string")).alias("date_up"),
+        (readable & F.col("_down").isNotNull()).alias("has_date_down"),
+        when_readable(F.try_variant_get(F.col("_down"), "$", "string")).alias("date_down"),
+        F.transform("_elements", lambda e: e["s"]).alias("bills_id"),
+        F.transform("_elements", element_id).alias("bill_ids"),
         bills_is_list.alias("bills_is_list"),
-        (bills_is_list & F.forall(elements, _valid_bill_element)).alias("bills_valid"),
+        (bills_is_list & F.coalesce(F.forall("_elements", element_valid), F.lit(False))).alias("bills_valid"),
     ).withColumn("apart_id", digits_to_bigint(F.col("apartment_id"), trim=True))
-    return decoded.dropDuplicates(["message_id"])
+    # Copies of a message are whole-row copies, so their decoded rows are equal too:
+    # a plain distinct collapses them with a hash aggregate (dropDuplicates on one
+    # key would keep first() of string and array columns, which plans a sort).
+    return decoded.distinct()
 
 
 DECODED_COLUMNS = [
@@ -103,10 +126,7 @@ def decode_requests(messages: DataFrame) -> DataFrame:
 
 def deduplicate_messages(messages: DataFrame) -> DataFrame:
     """One row per message_id with its fields and how many copies arrived."""
-    return messages.groupBy("message_id").agg(
-        F.first("kind").alias("kind"), F.first("ts").alias("ts"), F.first("body").alias("body"),
-        F.count("*").cast("int").alias("copies"),
-    )
+    return messages.groupBy("message_id", "kind", "ts", "body").agg(F.count("*").cast("int").alias("copies"))
 
 
 def failed_messages(decoded: DataFrame) -> DataFrame:

@@ -35,8 +35,8 @@ def _day(text: Column) -> Column:
 
 
 def distinct_lines(uploads: DataFrame) -> DataFrame:
-    """One row per (batch_file, line_no); repeated lines are copies."""
-    return uploads.dropDuplicates(LINE_KEY)
+    """One row per (batch_file, line_no); repeated lines are whole-row copies."""
+    return uploads.distinct()
 
 
 def coerce(uploads: DataFrame) -> DataFrame:

@@ -153,7 +153,9 @@ def history_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rank_pay_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return history.rank_pay_days(history_range(spark, tables_dir))
+    ledger = read_ledger(spark, tables_dir)
+    asked = _history_requests(ledger, _decoded(spark, tables_dir))
+    return history.rank_pay_days(history.ranged_rows(asked, billing.paid_statement(ledger)))
 
 
 def history_page(spark: SparkSession, tables_dir: str, max_days: int = 3) -> DataFrame:
