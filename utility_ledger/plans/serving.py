@@ -33,7 +33,14 @@ def derived_table(spark: SparkSession, tables_dir: str, name: str) -> VersionedT
 
 
 def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return requests.decode(read_messages(spark, tables_dir))
+    """The queue decoded once and checkpointed to the shared folder.
+
+    Request jobs read the decoded queue from several branches (quarantine,
+    payments, debts, histories, empty replies); Spark cannot reuse the JSON
+    decoding across branches that prune different columns, so it is computed
+    once and read back, which also cuts the lineage.
+    """
+    return requests.decode(read_messages(spark, tables_dir)).checkpoint()
 
 
 def write_keyed(df: DataFrame, path: str, key: str, *order: str) -> DataFrame:

@@ -67,8 +67,21 @@ def read_ledger(spark: SparkSession, tables_dir: str) -> Ledger:
     return Ledger(*(read_table(spark, tables_dir, name) for name in schemas.LEDGER_TABLES))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an under-split scan over all cores before CPU-heavy per-row work.
+
+    A table stored as a few large row groups scans as a few tasks, and per-row
+    work before the first shuffle (JSON decoding, text parsing) would run in
+    them alone. When the scan has fewer partitions than the cluster's default
+    parallelism, rows are dealt round-robin over that many partitions; a table
+    already split wider (the normal case for large inputs) is left untouched.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "queue_messages")
+    return spread(read_table(spark, tables_dir, "queue_messages"))
 
 
 def read_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,4 +89,4 @@ def read_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "bill_uploads")
+    return spread(read_table(spark, tables_dir, "bill_uploads"))
