@@ -408,3 +408,59 @@ def amount_quantiles_by_utility(ledger: Ledger, accuracy: int = 10000) -> DataFr
     )
 
 
+
+
+def debt_concentration(ledger: Ledger, top_share: float = 0.01, accuracy: int = 10000) -> DataFrame:
+    """Per utility: how much of the unpaid debt the most indebted apartments hold.
+
+    The "top" apartments are those owing at least the (1 - top_share) quantile
+    of per-apartment debt for that utility. The quantile is approximate (rank
+    error about 1/accuracy) so no utility's apartments are ever ranked in one
+    task; sums are exact.
+    """
+    per = _owed(billing.unpaid_counted(ledger), "util_name", "apart_id")
+    cut = per.groupBy("util_name").agg(
+        F.percentile_approx("owed", 1.0 - top_share, accuracy).alias("threshold"),
+        F.sum("owed").alias("total"),
+        F.count("*").alias("apartments"),
+    )
+    top = per.join(cut.select("util_name", "threshold"), "util_name").filter(F.col("owed") >= F.col("threshold"))
+    held = top.groupBy("util_name").agg(F.sum("owed").alias("top_owed"), F.count("*").alias("top_apartments"))
+    return cut.join(held, "util_name", "left").select(
+        "util_name", "apartments", F.col("total").cast(SUM).alias("owed"),
+        F.coalesce("top_apartments", F.lit(0)).cast("bigint").alias("top_apartments"),
+        F.coalesce(F.col("top_owed").cast(SUM), zero()).alias("top_owed"),
+        F.when(F.col("total") != 0, F.col("top_owed").cast("double") / F.col("total").cast("double"))
+        .alias("top_share"),
+    )
+
+
+def payment_streaks(ledger: Ledger, grace_days: int = 60) -> DataFrame:
+    """Per owned apartment and utility: the longest run of consecutive billing months paid on time.
+
+    A month is on time when every counted bill of that apartment, utility and
+    month was paid within ``grace_days`` of its period. Runs are found with the
+    gaps-and-islands method: for on-time months, month index minus their row
+    number is constant within a run. Windows are per apartment and utility, so a
+    partition holds one apartment's months of one utility.
+    """
+    on_time = F.col("pay_date").isNotNull() & (F.datediff("pay_date", "pay_period") <= grace_days)
+    months = (
+        billing.counted_bills(ledger)
+        .groupBy("apart_id", "util_name", months_index(F.col("pay_period")).alias("m"))
+        .agg(F.bool_and(on_time).alias("on_time"))
+    )
+    keys = ["apart_id", "util_name"]
+    runs = (
+        months.filter("on_time")
+        .withColumn("island", F.col("m") - F.row_number().over(Window.partitionBy(*keys).orderBy("m")))
+        .groupBy(*keys, "island").agg(F.count("*").alias("length"))
+        .groupBy(*keys).agg(F.max("length").alias("longest_on_time_streak"))
+    )
+    totals = months.groupBy(*keys).agg(
+        F.count("*").alias("months_billed"), F.count_if("on_time").alias("months_on_time"),
+    )
+    return totals.join(runs, keys, "left").select(
+        *keys, "months_billed", "months_on_time",
+        F.coalesce("longest_on_time_streak", F.lit(0)).cast("bigint").alias("longest_on_time_streak"),
+    )

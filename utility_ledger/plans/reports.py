@@ -87,3 +87,13 @@ def select_bills_to_pay(spark: SparkSession, tables_dir: str, period_to: dt.date
 
 def amount_quantiles_by_utility(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.amount_quantiles_by_utility(read_ledger(spark, tables_dir))
+
+
+def debt_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each utility's unpaid debt held by its top 1% of owing apartments."""
+    return analytics.debt_concentration(read_ledger(spark, tables_dir))
+
+
+def payment_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Longest run of consecutive on-time billing months per apartment and utility."""
+    return analytics.payment_streaks(read_ledger(spark, tables_dir))

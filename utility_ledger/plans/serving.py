@@ -277,8 +277,17 @@ def snapshot_rebuild_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- the whole queue
 
-def _payload_debt() -> F.Column:
-    return F.when(F.col("status_code") == 200, F.to_json(F.struct(F.col("bills").alias("bills"))))
+def _error(reason: F.Column) -> F.Column:
+    return F.to_json(F.struct(reason.alias("error")))
+
+
+def _debt_payload() -> F.Column:
+    """The debt document for 200, else an error object naming the reason."""
+    return (
+        F.when(F.col("status_code") == 200, F.to_json(F.struct(F.col("bills").alias("bills"))))
+        .when(F.col("status_code") == 400, _error(F.lit("bad_apartment_id")))
+        .otherwise(_error(F.lit("no_snapshot")))
+    )
 
 
 def serve_queue(spark: SparkSession, tables_dir: str) -> str:
@@ -303,7 +312,7 @@ def serve_queue(spark: SparkSession, tables_dir: str) -> str:
 
     debts = debt_answers(decoded, documents).select(
         "message_id", F.lit("utils").alias("kind"), "queue_name", "status_code", "ts",
-        F.coalesce(_payload_debt(), F.to_json(F.struct(F.lit("no_snapshot").alias("error")))).alias("payload"),
+        _debt_payload().alias("payload"),
     )
     asked = history.history_requests(decoded, bounds)
     answered = history.answer_history(asked, billing.paid_statement(settled_ledger)).join(
@@ -313,16 +322,12 @@ def serve_queue(spark: SparkSession, tables_dir: str) -> str:
         F.when(F.col("status_code") == 200, F.to_json(F.struct(F.transform("rows", lambda r: F.array(
             F.date_format(r["pay_date"], "yyyy-MM-dd"), r["util_name"], r["company_name"],
             r["pay_periods"], r["payments"],
-        )).alias("payments")))).otherwise(F.to_json(F.struct(F.col("reason").alias("error")))).alias("payload"),
+        )).alias("payments")))).otherwise(_error(F.col("reason"))).alias("payload"),
     )
     paid = payments.payment_requests(decoded).select(
         "message_id", F.lit("payments").alias("kind"), "queue_name", "status_code", "ts",
-        F.when(F.col("status_code") == 204, F.lit("{}"))
-        .otherwise(F.to_json(F.struct(F.col("reason").alias("error")))).alias("payload"),
+        F.when(F.col("status_code") == 204, F.lit("{}")).otherwise(_error(F.col("reason"))).alias("payload"),
     )
-    debts = debts.withColumn(
-        "payload", F.when(F.col("status_code") == 400, F.to_json(F.struct(F.lit("bad_apartment_id").alias("error"))))
-        .otherwise(F.col("payload")))
     write_keyed(debts.unionByName(histories).unionByName(paid), f"{run}/responses", "queue_name", "ts", "message_id")
     return run
 
@@ -351,6 +356,6 @@ def read_reply_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     chosen = responses.join(busiest_queue(responses), "queue_name", "left_semi")
     return numbered(chosen, ["ts", "message_id"], "ord").select(
         F.col("ord").cast("int").alias("ord"), "message_id", "kind", "ts", "status_code",
-    )
+    ).orderBy("ord")
 
 
