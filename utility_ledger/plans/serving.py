@@ -44,8 +44,13 @@ def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_keyed(df: DataFrame, path: str, key: str, *order: str) -> DataFrame:
-    """Write a table range-partitioned and sorted by ``key`` and read it back."""
-    df.repartitionByRange(key).sortWithinPartitions(key, *order).write.parquet(path)
+    """Write a table clustered by ``key`` (each key in one file, files sorted by it) and read it back.
+
+    Hash partitioning needs no sampling pass over the input (range partitioning
+    would compute the whole input twice); sorted files still let a reader of one
+    key skip the row groups that cannot hold it.
+    """
+    df.repartition(key).sortWithinPartitions(key, *order).write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -92,7 +97,7 @@ def build_debt_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish one debt document per owned apartment, keyed and sorted by apart_id."""
     documents = billing.debt_documents(read_ledger(spark, tables_dir))
     table = derived_table(spark, tables_dir, "debt_snapshots")
-    path = table.publish(documents.repartitionByRange("apart_id"), sort_within=["apart_id"])
+    path = table.publish(documents.repartition("apart_id"), sort_within=["apart_id"])
     return spark.read.parquet(path)
 
 
@@ -100,7 +105,7 @@ def build_history_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish per owned apartment the newest and oldest pay day, keyed by apart_id."""
     bounds = billing.history_bounds(read_ledger(spark, tables_dir))
     table = derived_table(spark, tables_dir, "history_bounds")
-    path = table.publish(bounds.repartitionByRange("apart_id"), sort_within=["apart_id"])
+    path = table.publish(bounds.repartition("apart_id"), sort_within=["apart_id"])
     return spark.read.parquet(path)
 
 
@@ -135,8 +140,7 @@ def _history_requests(ledger: Ledger, decoded: DataFrame) -> DataFrame:
 
 def history_answers(ledger: Ledger, decoded: DataFrame) -> DataFrame:
     asked = _history_requests(ledger, decoded)
-    answered = history.answer_history(asked, billing.paid_statement(ledger))
-    return answered.join(asked.select("message_id", "ts"), "message_id")
+    return history.answer_history(asked, billing.paid_statement(ledger), keep=["ts"])
 
 
 def answer_history_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -205,7 +209,7 @@ def _settle(spark: SparkSession, tables_dir: str, decoded: DataFrame, run: str)
     outcomes.write.parquet(f"{run}/outcomes")
     outcomes = spark.read.parquet(f"{run}/outcomes")
     merged = payments.merge_settlements(ledger.bills, payments.settlements(outcomes))
-    path = derived_table(spark, tables_dir, "bills").publish(merged.repartitionByRange("id"), sort_within=["id"])
+    path = derived_table(spark, tables_dir, "bills").publish(merged.repartition("id"), sort_within=["id"])
     return ledger, outcomes, spark.read.schema(ledger.bills.schema).parquet(path)
 
 
@@ -225,7 +229,7 @@ def apply_payment_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     snapshots = derived_table(spark, tables_dir, "debt_snapshots")
     current = snapshots.read() if snapshots.latest() else billing.debt_documents(ledger)
     pruned = payments.prune_documents(current, payments.settlements(outcomes))
-    snapshots.publish(pruned.repartitionByRange("apart_id"), sort_within=["apart_id"])
+    snapshots.publish(pruned.repartition("apart_id"), sort_within=["apart_id"])
     return outcomes.select(*payments.OUTCOME_COLUMNS)
 
 
@@ -304,9 +308,9 @@ def serve_queue(spark: SparkSession, tables_dir: str) -> str:
     documents = billing.debt_documents(settled_ledger)
     bounds = billing.history_bounds(settled_ledger)
     derived_table(spark, tables_dir, "debt_snapshots").publish(
-        documents.repartitionByRange("apart_id"), sort_within=["apart_id"])
+        documents.repartition("apart_id"), sort_within=["apart_id"])
     derived_table(spark, tables_dir, "history_bounds").publish(
-        bounds.repartitionByRange("apart_id"), sort_within=["apart_id"])
+        bounds.repartition("apart_id"), sort_within=["apart_id"])
     documents = derived_table(spark, tables_dir, "debt_snapshots").read()
     bounds = derived_table(spark, tables_dir, "history_bounds").read()
 
@@ -315,8 +319,7 @@ def serve_queue(spark: SparkSession, tables_dir: str) -> str:
         _debt_payload().alias("payload"),
     )
     asked = history.history_requests(decoded, bounds)
-    answered = history.answer_history(asked, billing.paid_statement(settled_ledger)).join(
-        asked.select("message_id", "ts", "reason"), "message_id")
+    answered = history.answer_history(asked, billing.paid_statement(settled_ledger), keep=["ts", "reason"])
     histories = answered.select(
         "message_id", F.lit("histories").alias("kind"), "queue_name", "status_code", "ts",
         F.when(F.col("status_code") == 200, F.to_json(F.struct(F.transform("rows", lambda r: F.array(
