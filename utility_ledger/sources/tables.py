@@ -1,8 +1,9 @@
 """Read the ledger and queue tables with their declared schemas.
 
 A table is read with an explicit schema so that Spark never infers types, and
-the file's own schema is checked first: a missing column or a column of another
-type fails the read instead of silently turning into nulls.
+the stored schema (from the Parquet footers) is checked first: a missing column
+or a column of another type fails the read instead of silently turning into
+nulls or wrong values.
 """
 
 from __future__ import annotations
@@ -39,7 +40,11 @@ def check_schema(name: str, declared: T.StructType, found: T.StructType) -> None
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one table with its declared schema after checking the stored one."""
+    """Read one table with its explicit declared schema after checking the stored one.
+
+    The check reads only Parquet footer metadata (one footer, no schema merge),
+    so it costs the same for a small table and a large one.
+    """
     declared = schemas.SCHEMAS[name]
     path = table_path(tables_dir, name)
     check_schema(name, declared, spark.read.parquet(path).schema)
