@@ -116,7 +116,7 @@ def test_payment_outcomes_match_sequential_replay(spark, dataset):
     assert not diff, diff[:5]
 
 
-CURSOR = re.compile(r"^(\d{1,4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$")
+CURSOR = re.compile(r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$")
 
 
 def _cursor(text):

@@ -74,6 +74,14 @@ def history_dir(tmp_path_factory):
         ("bad1", "histories", ts("2023-09-06 00:00:00"), body("q1", "1", date_up="2023-09-05", date_down="")),
         ("bad2", "histories", ts("2023-09-06 00:00:00"), body("q1", "1", date_up="")),
         ("bad3", "histories", ts("2023-09-06 00:00:00"), body("q1", "99", date_up="", date_down="")),
+        ("bad4", "histories", ts("2023-09-06 00:00:00"), body("q1", "1", date_up="2023-03-18 00:00:60",
+                                                              date_down="")),
+        ("bad5", "histories", ts("2023-09-06 00:00:00"), body("q1", "1", date_up="23-03-18 00:00:00",
+                                                              date_down="")),
+        ("bad6", "histories", ts("2023-09-06 00:00:00"), body("q1", "1", date_up="2023-02-30 00:00:00",
+                                                              date_down="")),
+        ("loose", "histories", ts("2023-09-06 00:00:00"), body("q1", "1", date_up="2023-3-18 0:0:0",
+                                                               date_down=None)),
     ]
     return write_tables(str(tmp_path_factory.mktemp("history")), **seed_tables(queue_messages=messages))
 
@@ -84,8 +92,10 @@ def test_history_answers(spark, history_dir):
         keys = [(str(x["pay_date"]), x["util_name"]) for x in got[mid]["rows"]]
         assert got[mid]["status_code"] == 200
         assert keys == sorted(ROW_KEYS[c] for c in expected), mid
-    assert [got[m]["status_code"] for m in ("bad1", "bad2", "bad3")] == [400, 400, 400]
-    assert all(got[m]["rows"] is None for m in ("bad1", "bad2", "bad3"))
+    bad = ("bad1", "bad2", "bad3", "bad4", "bad5", "bad6")
+    assert [got[m]["status_code"] for m in bad] == [400] * len(bad)
+    assert all(got[m]["rows"] is None for m in bad)
+    assert [(str(x["pay_date"]), x["util_name"]) for x in got["loose"]["rows"]] == [ROW_KEYS["F"]]
 
 
 def test_history_page_keeps_three_days(spark, history_dir):

@@ -49,15 +49,20 @@ def utc_midnight(day: Column) -> Column:
     return F.timestamp_seconds(F.unix_date(day).cast("bigint") * F.lit(86400))
 
 
-# A client cursor: 'year-month-day hour:minute:second', fields possibly unpadded.
-CURSOR_PATTERN = r"^(\d{1,4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$"
+# A client cursor: 'year-month-day hour:minute:second' with a four-digit year;
+# the other fields may be unpadded.
+CURSOR_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$"
 
 
 def parse_cursor(text: Column) -> Column:
-    """A cursor as a UTC timestamp, or null when it does not parse or names no real time."""
+    """A cursor as a UTC timestamp, or null when it does not parse or names no real time.
+
+    Years start at 1 and seconds run 0-59 (a 60 would roll into the next minute
+    in make_timestamp).
+    """
     parts = [F.regexp_extract(text, CURSOR_PATTERN, i).cast("int") for i in range(1, 7)]
     made = F.try_make_timestamp(*parts, timezone=F.lit("UTC"))
-    return F.when(text.rlike(CURSOR_PATTERN), made)
+    return F.when(text.rlike(CURSOR_PATTERN) & (parts[0] >= 1) & (parts[5] <= 59), made)
 
 
 def months_index(day: Column) -> Column:
