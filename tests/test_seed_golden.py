@@ -208,3 +208,38 @@ def test_co_owner_lists_bills_once(spark, tmp_path):
     assert got[0]["bills_id"] == "13;10"
     co = reports.co_owned_apartments(spark, folder).collect()
     assert [(r["apart_id"], r["owners"], r["owed"]) for r in co] == [(1, [1, 2], Decimal("488.9000"))]
+
+
+def test_options_restore_literal_behaviour(spark, tmp_path):
+    from utility_ledger.operators import billing, history, payments, requests
+    from utility_ledger.sources.tables import read_ledger, read_messages
+
+    tables = seed_tables()
+    tables["ownerships"] = tables["ownerships"] + [(103, 2, 1)]
+    # Made-up requests: a blank date_up with an early date_down, and a payment of another apartment's bill.
+    tables["queue_messages"] = [
+        ("h", "histories", ts("2023-09-06 00:00:00"), body("q1", "1", date_up="", date_down="2023-02-18 12:00:00")),
+        ("p", "payments", ts("2023-06-01 00:00:00"), body("q2", "2", bills_id=[12])),
+    ]
+    folder = write_tables(str(tmp_path), **tables)
+    ledger = read_ledger(spark, folder)
+    repeated = {r["util_name"]: r["bills_id"] for r in billing.unpaid_statement(ledger, per_owner=True).collect()}
+    assert repeated["Util_1"] == "13;13;10;10"
+    decoded = requests.decode(read_messages(spark, folder))
+    bounds = billing.history_bounds(ledger)
+    statement = billing.paid_statement(ledger)
+    literal = history.answer_history(history.history_requests(decoded, bounds, blank_cursor_is_min=True), statement)
+    assert [(str(x["pay_date"]), x["util_name"]) for x in literal.collect()[0]["rows"]] == sorted(ROW_KEYS.values())
+    default = history.answer_history(history.history_requests(decoded, bounds), statement)
+    assert len(default.collect()[0]["rows"]) == 3
+    asked = payments.payment_requests(decoded)
+    loose = payments.payment_outcomes(asked, ledger.bills, scope_to_apartment=False).collect()
+    assert [(r["bill_id"], r["outcome"]) for r in loose] == [(12, "settled")]
+    scoped = payments.payment_outcomes(asked, ledger.bills).collect()
+    assert [(r["bill_id"], r["outcome"]) for r in scoped] == [(12, "foreign")]
+    settled = spark.createDataFrame([(12, 1), (15, 1)], "bill_id bigint, apart_id bigint")
+    documents = billing.debt_documents(ledger)
+    kept = payments.prune_documents(documents, settled).filter("apart_id = 1").collect()[0]["bills"]
+    dropped = payments.prune_documents(documents, settled, drop_empty=True).filter("apart_id = 1").collect()[0]
+    assert [(g["util_name"], g["bills_id"]) for g in kept][2] == ("Util_3", [])
+    assert [g["util_name"] for g in dropped["bills"]] == ["Util_1", "Util_2"]

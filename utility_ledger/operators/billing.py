@@ -123,17 +123,37 @@ def _render_lists(items: F.Column) -> list[F.Column]:
     ]
 
 
-def unpaid_statement(ledger: Ledger) -> DataFrame:
-    """Per owned apartment, utility and provider: aligned ';'-lists of unpaid ids, periods, amounts."""
+def _repeat_per_owner(bills: DataFrame, ledger: Ledger) -> DataFrame:
+    """Each bill once per ownership row of an existing user, as a join through owners lists it."""
+    users = ledger.users.select(F.col("id").alias("user_id"))
+    owner_rows = ledger.ownerships.select("user_id", "apart_id").join(users, "user_id", "left_semi")
+    return bills.join(owner_rows.select("apart_id"), "apart_id", "inner")
+
+
+def unpaid_statement(ledger: Ledger, per_owner: bool = False) -> DataFrame:
+    """Per owned apartment, utility and provider: aligned ';'-lists of unpaid ids, periods, amounts.
+
+    ``per_owner=True`` repeats every bill once per ownership row, the listing a
+    plain join through the owners produces; by default a bill appears once.
+    """
     keys = ["apart_id", "util_name", "company_name"]
-    grouped = unpaid_counted(ledger).groupBy(*keys).agg(_newest_first_items().alias("items"))
+    bills = unpaid_counted(ledger)
+    if per_owner:
+        bills = _repeat_per_owner(bills, ledger)
+    grouped = bills.groupBy(*keys).agg(_newest_first_items().alias("items"))
     return grouped.select(*keys, *_render_lists(F.col("items")))
 
 
-def paid_statement(ledger: Ledger, bills: DataFrame | None = None) -> DataFrame:
-    """Per owned apartment, pay day, utility and provider: aligned ';'-lists of paid bills."""
+def paid_statement(ledger: Ledger, bills: DataFrame | None = None, per_owner: bool = False) -> DataFrame:
+    """Per owned apartment, pay day, utility and provider: aligned ';'-lists of paid bills.
+
+    ``per_owner`` as in :func:`unpaid_statement`.
+    """
     keys = ["apart_id", "pay_date", "util_name", "company_name"]
-    grouped = paid_counted(ledger, bills).groupBy(*keys).agg(_newest_first_items().alias("items"))
+    paid = paid_counted(ledger, bills)
+    if per_owner:
+        paid = _repeat_per_owner(paid, ledger)
+    grouped = paid.groupBy(*keys).agg(_newest_first_items().alias("items"))
     return grouped.select(*keys, *_render_lists(F.col("items")))
 
 

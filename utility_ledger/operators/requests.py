@@ -137,16 +137,28 @@ def failed_messages(decoded: DataFrame) -> DataFrame:
     )
 
 
-def with_cursors(decoded: DataFrame) -> DataFrame:
-    """Adds present/parsed cursor columns: empty text and JSON null count as absent."""
-    up_present = F.col("date_up").isNotNull() & (F.col("date_up") != "")
-    down_present = F.col("date_down").isNotNull() & (F.col("date_down") != "")
+EARLIEST = "0001-01-01 00:00:00"
+
+
+def with_cursors(decoded: DataFrame, blank_cursor_is_min: bool = False) -> DataFrame:
+    """Adds present/parsed cursor columns: empty text and JSON null count as absent.
+
+    With ``blank_cursor_is_min=True`` empty text is a present cursor at the
+    earliest time instead, as when the text is handed unchanged to a date parser
+    that reads it as the minimum date.
+    """
+    up, down = F.col("date_up"), F.col("date_down")
+    if blank_cursor_is_min:
+        up = F.when(up == "", F.lit(EARLIEST)).otherwise(up)
+        down = F.when(down == "", F.lit(EARLIEST)).otherwise(down)
+    up_present = up.isNotNull() & (up != "")
+    down_present = down.isNotNull() & (down != "")
     return (
         decoded
         .withColumn("up_present", up_present)
         .withColumn("down_present", down_present)
-        .withColumn("up_ts", F.when(up_present, parse_cursor(F.col("date_up"))))
-        .withColumn("down_ts", F.when(down_present, parse_cursor(F.col("date_down"))))
+        .withColumn("up_ts", F.when(up_present, parse_cursor(up)))
+        .withColumn("down_ts", F.when(down_present, parse_cursor(down)))
     )
 
 

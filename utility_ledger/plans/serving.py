@@ -32,15 +32,17 @@ def derived_table(spark: SparkSession, tables_dir: str, name: str) -> VersionedT
     return VersionedTable(spark, f"{store_dir(spark, tables_dir)}/{name}")
 
 
-def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The queue decoded once and checkpointed to the shared folder.
+def _decoded(spark: SparkSession, tables_dir: str, reused: bool = True) -> DataFrame:
+    """The decoded queue; checkpointed to the shared folder when several branches read it.
 
-    Request jobs read the decoded queue from several branches (quarantine,
+    Request jobs often read the decoded queue from several branches (quarantine,
     payments, debts, histories, empty replies); Spark cannot reuse the JSON
     decoding across branches that prune different columns, so it is computed
-    once and read back, which also cuts the lineage.
+    once and read back, which also cuts the lineage. A job that reads it once
+    (``reused=False``) skips the extra write.
     """
-    return requests.decode(read_messages(spark, tables_dir)).checkpoint()
+    decoded = requests.decode(read_messages(spark, tables_dir))
+    return decoded.checkpoint() if reused else decoded
 
 
 def write_keyed(df: DataFrame, path: str, key: str, *order: str) -> DataFrame:
@@ -71,12 +73,12 @@ def deduplicate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def failed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return requests.failed_messages(_decoded(spark, tables_dir))
+    return requests.failed_messages(_decoded(spark, tables_dir, reused=False))
 
 
 def classify_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     ledger = read_ledger(spark, tables_dir)
-    return requests.classify(_decoded(spark, tables_dir), billing.owned_apartments(ledger))
+    return requests.classify(_decoded(spark, tables_dir, reused=False), billing.owned_apartments(ledger))
 
 
 def request_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,11 +86,11 @@ def request_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hot_apartments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return requests.hot_apartments(_decoded(spark, tables_dir))
+    return requests.hot_apartments(_decoded(spark, tables_dir, reused=False))
 
 
 def approx_distinct_requesters_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return requests.approx_distinct_requesters_daily(_decoded(spark, tables_dir))
+    return requests.approx_distinct_requesters_daily(_decoded(spark, tables_dir, reused=False))
 
 
 # ---------------------------------------------------------------- snapshot and bounds
@@ -154,27 +156,26 @@ def answer_history_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def history_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     ledger = read_ledger(spark, tables_dir)
-    asked = _history_requests(ledger, _decoded(spark, tables_dir))
+    asked = _history_requests(ledger, _decoded(spark, tables_dir, reused=False))
     return history.history_range(asked, billing.paid_statement(ledger))
 
 
 def history_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     ledger = read_ledger(spark, tables_dir)
-    return history.history_freshness(_history_requests(ledger, _decoded(spark, tables_dir)))
+    return history.history_freshness(_history_requests(ledger, _decoded(spark, tables_dir, reused=False)))
 
 
 def rank_pay_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     ledger = read_ledger(spark, tables_dir)
-    asked = _history_requests(ledger, _decoded(spark, tables_dir))
+    asked = _history_requests(ledger, _decoded(spark, tables_dir, reused=False))
     return history.rank_pay_days(history.ranged_rows(asked, billing.paid_statement(ledger)))
 
 
 def history_page(spark: SparkSession, tables_dir: str, max_days: int = 3) -> DataFrame:
     ledger = read_ledger(spark, tables_dir)
-    decoded = _decoded(spark, tables_dir)
-    asked = _history_requests(ledger, decoded)
-    answered = history.answer_history(asked, billing.paid_statement(ledger))
-    return history.history_page(asked, answered, max_days)
+    asked = _history_requests(ledger, _decoded(spark, tables_dir, reused=False))
+    answered = history.answer_history(asked, billing.paid_statement(ledger), keep=["up_day", "down_day"])
+    return history.history_page(answered, max_days)
 
 
 # ---------------------------------------------------------------- payments
@@ -184,7 +185,7 @@ def _outcomes(ledger: Ledger, decoded: DataFrame) -> DataFrame:
 
 
 def explode_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return payments.explode_payments(payments.payment_requests(_decoded(spark, tables_dir)))
+    return payments.explode_payments(payments.payment_requests(_decoded(spark, tables_dir, reused=False)))
 
 
 def settle_bills(spark: SparkSession, tables_dir: str) -> DataFrame:

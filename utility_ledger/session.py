@@ -3,8 +3,9 @@
 ``cluster_conf`` returns the settings the jobs are designed around: adaptive
 execution (runtime broadcast decisions, partition coalescing and skew-join
 splitting), UTC timestamps, shuffle partitions sized from the input so each
-holds about ``partition_bytes``, and a RocksDB state store so the streams'
-dedup state can grow beyond executor memory.
+holds about ``partition_bytes``, a RocksDB state store so the streams' dedup
+state can grow beyond executor memory, and JSON decoding that accepts a
+repeated key (last value wins) instead of rejecting the body.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ def cluster_conf(input_bytes: int, cores: int, partition_bytes: int = 128 * MB)
         "spark.sql.shuffle.partitions": str(shuffle_partitions(input_bytes, cores, partition_bytes)),
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        # Request bodies with a repeated key decode with the last value, as JSON readers commonly do.
+        "spark.sql.variant.allowDuplicateKeys": "true",
     }
 
 
