@@ -9,14 +9,14 @@ from utility_ledger.operators import billing
 from utility_ledger.sources.tables import read_ledger, read_table
 
 
-def unpaid_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+def unpaid_statement(spark: SparkSession, tables_dir: str, per_owner: bool = False) -> DataFrame:
     """What every owned apartment owes, per utility and provider, as aligned lists."""
-    return billing.unpaid_statement(read_ledger(spark, tables_dir))
+    return billing.unpaid_statement(read_ledger(spark, tables_dir), per_owner=per_owner)
 
 
-def paid_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+def paid_statement(spark: SparkSession, tables_dir: str, per_owner: bool = False) -> DataFrame:
     """What every owned apartment paid, per pay day, utility and provider."""
-    return billing.paid_statement(read_ledger(spark, tables_dir))
+    return billing.paid_statement(read_ledger(spark, tables_dir), per_owner=per_owner)
 
 
 def debt_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
