@@ -18,7 +18,9 @@ MAX_BIGINT_TEXT = "9223372036854775807"
 
 def amount(value: Column | str = "value", price: Column | str = "price_per_unit") -> Column:
     """Money owed for a bill: units times price, exact (decimal(10,2) * decimal(10,2) = decimal(21,4))."""
-    return F.col(value) * F.col(price) if isinstance(value, str) else value * price
+    units = F.col(value) if isinstance(value, str) else value
+    unit_price = F.col(price) if isinstance(price, str) else price
+    return units * unit_price
 
 
 def money_text(c: Column) -> Column:

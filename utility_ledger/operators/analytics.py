@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from utility_ledger.functions.columns import date_lit, empty_array, months_index
+from utility_ledger.functions.columns import date_lit, months_index
 from utility_ledger.operators import billing
 from utility_ledger.sources.tables import Ledger
 
