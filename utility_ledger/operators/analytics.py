@@ -464,3 +464,40 @@ def payment_streaks(ledger: Ledger, grace_days: int = 60) -> DataFrame:
         *keys, "months_billed", "months_on_time",
         F.coalesce("longest_on_time_streak", F.lit(0)).cast("bigint").alias("longest_on_time_streak"),
     )
+
+
+def tariff_price_changes(ledger: Ledger) -> DataFrame:
+    """Each change of price between consecutive tariffs of a utility and provider.
+
+    Tariffs of one (util_name, company_name) are ordered by start_date, then id;
+    a row is written where the next tariff's price differs. Bills are counted per
+    tariff first (a partial aggregate over the bills), so the bills never meet
+    the window, which only orders the few tariffs of one provider.
+    """
+    per_tariff = (
+        billing.distinct_bills(ledger.bills)
+        .groupBy("util_id")
+        .agg(F.count("*").alias("bills"), F.sum("value").alias("units"))
+    )
+    order = Window.partitionBy("util_name", "company_name").orderBy("start_date", "id")
+    steps = ledger.utilities.select(
+        "util_name", "company_name",
+        F.col("id").alias("from_tariff"), F.col("price_per_unit").alias("old_price"),
+        F.lead("id").over(order).alias("to_tariff"),
+        F.lead("start_date").over(order).alias("changed_on"),
+        F.lead("price_per_unit").over(order).alias("new_price"),
+    ).filter(F.col("to_tariff").isNotNull() & (F.col("new_price") != F.col("old_price")))
+    before = per_tariff.select(F.col("util_id").alias("from_tariff"), F.col("bills").alias("bills_before"),
+                               F.col("units").alias("units_before"))
+    after = per_tariff.select(F.col("util_id").alias("to_tariff"), F.col("bills").alias("bills_after"),
+                              F.col("units").alias("units_after"))
+    return (
+        steps.join(before, "from_tariff", "left").join(after, "to_tariff", "left")
+        .select(
+            "util_name", "company_name", "from_tariff", "to_tariff", "changed_on", "old_price", "new_price",
+            F.coalesce("bills_before", F.lit(0)).cast("bigint").alias("bills_before"),
+            F.coalesce("bills_after", F.lit(0)).cast("bigint").alias("bills_after"),
+            F.coalesce("units_before", F.lit(0)).cast("decimal(20,2)").alias("units_before"),
+            F.coalesce("units_after", F.lit(0)).cast("decimal(20,2)").alias("units_after"),
+        )
+    )

@@ -97,3 +97,8 @@ def debt_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
 def payment_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Longest run of consecutive on-time billing months per apartment and utility."""
     return analytics.payment_streaks(read_ledger(spark, tables_dir))
+
+
+def tariff_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price changes between consecutive tariffs of each provider, with the bills on either side."""
+    return analytics.tariff_price_changes(read_ledger(spark, tables_dir))
