@@ -33,8 +33,10 @@ from utility_ledger.llm.suffix_order import PIECE, sorted_positions
 LENGTH = 200
 ANCHOR = LENGTH // 2
 SIDE = LENGTH - ANCHOR
-#: Texts are scanned in pieces of this many bytes, and suffixes sorted in lots of about as many.
+#: Texts are scanned in blocks of this many bytes.
 BLOCK = 1 << 20
+#: Suffixes are sorted in lots of about this many bytes, small enough for a processor's cache; one anchor's are never split.
+LOT = 1 << 16
 SETTLED, OPEN, SAMPLE = 1, 2, 3
 
 
@@ -59,7 +61,8 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         at = np.arange(start - low, min(start + BLOCK + LENGTH - 1, high) - low - ANCHOR + 1)
         hashes = range_hashes(sums, at, at + ANCHOR)
         packed = (hashes & np.uint64(2**64 - 2**24)) | np.arange(len(at), dtype=np.uint64)
-        chosen = np.unique(sliding_minimum(packed, SIDE + 1) & np.uint64(2**24 - 1)).astype(np.int64)
+        chosen = (sliding_minimum(packed, SIDE + 1) & np.uint64(2**24 - 1)).astype(np.int64)
+        chosen = chosen[np.r_[True, chosen[1:] != chosen[:-1]]]
         at = at[chosen]
         left, right = np.maximum(at - SIDE, 0), np.minimum(at + LENGTH, len(codes))
         around = mix(range_hashes(sums, left, right) + (at - left).astype(np.uint64), 2)
@@ -155,7 +158,7 @@ def compare_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
     for batch in batches:
         for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            if size > BLOCK and row[0] != last:
+            if size > LOT and row[0] != last:
                 yield compared()
                 held, size = [], 0
             held.append(row)
