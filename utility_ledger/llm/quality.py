@@ -70,10 +70,11 @@ def raw_scores(x: np.ndarray, bias: float, linear: np.ndarray, vectors: np.ndarr
     return bias + x @ linear + 0.5 * ((x @ vectors) ** 2 - (x * x) @ (vectors * vectors)).sum(axis=1)
 
 
-def fit(labelled: DataFrame, key: str, passes: int = 12, batch: int = 128) -> tuple[float, np.ndarray, np.ndarray] | None:
+def fit(labelled: DataFrame, key: str, passes: int = 12, steps: int = 400, batch: int = 128) -> tuple[float, np.ndarray, np.ndarray] | None:
     """Weights learnt from rows (key, text, quality); None unless both labels occur.
 
-    About SAMPLE texts of each label reach the driver, as sparse features.
+    About SAMPLE texts of each label reach the driver, as sparse features. They are
+    read ``passes`` times, or more often if that makes fewer than ``steps`` steps.
     """
     def sparse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
@@ -95,7 +96,7 @@ def fit(labelled: DataFrame, key: str, passes: int = 12, batch: int = 128) -> tu
     weights = [np.zeros(1, np.float32), np.zeros(FEATURES, np.float32), random.normal(0, 0.05, (FEATURES, RANK)).astype(np.float32)]
     means, squares = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
     balance = len(truth) / (2 * np.bincount(truth, minlength=2))
-    step = 0
+    step, passes = 0, max(passes, -(-steps * batch // len(truth)))
     for turn in range(passes):
         order = random.permutation(len(truth))
         for chosen in (order[k:k + batch] for k in range(0, len(order), batch)):
@@ -111,7 +112,7 @@ def fit(labelled: DataFrame, key: str, passes: int = 12, batch: int = 128) -> tu
             for w, slope, mean, square in zip(weights, slopes, means, squares, strict=True):
                 mean += 0.1 * (slope - mean)
                 square += 0.001 * (slope * slope - square)
-                w -= 0.03 / (1 + turn / 4) * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-6)
+                w -= 0.03 / (1 + 3 * turn / passes) * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-6)
     return float(weights[0][0]), weights[1], weights[2]
 
 
