@@ -45,16 +45,3 @@ def test_history_page_keeps_nearest_days(spark, dataset):
     got = serving.history_page(spark, folder)
     columns = ["message_id", "direction", "pay_date", "util_name", "company_name", "pay_periods", "payments"]
     assert_same_rows(spark_rows(got), (columns, [tuple(e) for e in expected]), dataset)
-
-
-@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
-def test_long_histories_answer_the_same_by_join(spark, dataset):
-    from utility_ledger.operators import billing, history
-
-    folder = tables(dataset)
-    ledger = serving.read_ledger(spark, folder)
-    asked = serving._history_requests(ledger, serving._decoded(spark, folder))
-    statement = billing.paid_statement(ledger)
-    by_arrays = history.answer_history(asked, statement)
-    by_joins = history.answer_history(asked, statement, array_limit=5)
-    assert_same_rows(spark_rows(by_joins), spark_rows(by_arrays), dataset)

@@ -1,4 +1,4 @@
-"""The late-payment model ranks held-out paid bills better than chance."""
+"""The late-payment model learns paying habits and scores every unpaid bill."""
 
 from __future__ import annotations
 
@@ -11,13 +11,16 @@ from utility_ledger.plans import insights
 from utility_ledger.sources.tables import read_ledger
 
 
-def test_held_out_auc(spark):
+def test_late_payers_are_found_in_later_periods(spark):
+    """Half of the apartments always pay late here; the model learns it from earlier periods."""
     ledger = read_ledger(spark, tables("sf0.01"))
-    known = late_payment.bill_features(ledger).filter(F.col("label").isNotNull())
-    train, held_out = known.randomSplit([0.8, 0.2], seed=7)
+    days = F.when(F.xxhash64("apart_id") % 2 == 0, 90).otherwise(10)
+    known = late_payment.bill_features(ledger.with_bills(ledger.bills.withColumn("pay_date", F.date_add("pay_period", days))))
+    # features only use outcomes known before a bill's period, so later bills tell the earlier ones nothing
+    train, held_out = known.filter("pay_period < '2024-01-01'"), known.filter("pay_period >= '2024-01-01'")
     model = late_payment.late_payment_model(train).fit(train)
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(held_out))
-    assert auc > 0.6
+    assert auc > 0.9
 
 
 def test_scores_every_unpaid_bill_once(spark):

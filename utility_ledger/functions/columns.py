@@ -11,9 +11,8 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DIGITS = "^[0-9]+$"
-# The largest value a bigint holds, as text; longer or larger digit strings do not fit.
-MAX_BIGINT_TEXT = "9223372036854775807"
+# \z is the very end; $ would also match before a final line break.
+DIGITS = r"^[0-9]+\z"
 
 
 def amount(value: Column | str = "value", price: Column | str = "price_per_unit") -> Column:
@@ -35,10 +34,7 @@ def day_text(c: Column) -> Column:
 def digits_to_bigint(c: Column, trim: bool = False) -> Column:
     """Text of ASCII digits as bigint; anything else, or a number too large, is null."""
     text = F.trim(c) if trim else c
-    fits = (F.length(F.ltrim(F.lit("0"), text)) < 19) | (
-        (F.length(F.ltrim(F.lit("0"), text)) == 19) & (F.ltrim(F.lit("0"), text) <= F.lit(MAX_BIGINT_TEXT))
-    )
-    return F.when(text.rlike(DIGITS) & fits, text.cast("decimal(38,0)").cast("bigint"))
+    return F.when(text.rlike(DIGITS), text.try_cast("bigint"))
 
 
 def utc_day(ts: Column) -> Column:
@@ -53,7 +49,7 @@ def utc_midnight(day: Column) -> Column:
 
 # A client cursor: 'year-month-day hour:minute:second' with a four-digit year;
 # the other fields may be unpadded.
-CURSOR_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$"
+CURSOR_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})\z"
 
 
 def parse_cursor(text: Column) -> Column:

@@ -11,15 +11,16 @@ def numbered(df: DataFrame, order: list[str], name: str) -> DataFrame:
 
     Rows are range-partitioned on the order columns, numbered inside each
     partition, and shifted by the row counts of the partitions before it; only
-    the per-partition counts (one row per partition) are gathered.
+    the per-partition counts (one row per partition) are gathered. The partitioned
+    rows are checkpointed, because numbers and counts have to see the same partitions.
     """
-    ranged = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+    ranged = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     sizes = local.groupBy("_part").agg(F.count("*").alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     return (
-        local.join(F.broadcast(offsets), "_part")
+        local.join(offsets, "_part")
         .withColumn(name, F.col("_offset") + F.col("_local"))
         .drop("_part", "_local", "_offset")
     )

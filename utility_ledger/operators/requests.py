@@ -17,10 +17,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from utility_ledger.functions.columns import digits_to_bigint, parse_cursor, utc_day
+from utility_ledger.functions.columns import DIGITS, digits_to_bigint, parse_cursor, utc_day
 
 REQUEST_KINDS = ["utils", "histories", "payments"]
-INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
+# Types of parsed integers; those too large for a bigint are decimals of 19 digits or more.
+INTEGER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\((19|[23]\d),0\))\z"
 
 
 def _get(v: Column, path: str, dtype: str | None = None) -> Column:
@@ -47,10 +48,18 @@ def decode(messages: DataFrame) -> DataFrame:
 
     The body is parsed once; later steps read fields of the parsed value. The
     steps are separate projections so each parsed value is computed once per row.
+
+    A repeated key counts with its last value, which the session has to allow. The
+    parser stops after the first value, so the body is parsed inside a list that
+    ends with a mark: anything behind the object moves or hides the mark.
     """
-    parsed = messages.select(
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    listed = messages.select(
+        "message_id", "kind", "ts", "body", F.try_parse_json(F.concat(F.lit("["), "body", F.lit(",0]"))).alias("_list"))
+    alone = F.try_variant_get("_list", "$[1]", "int").eqNullSafe(0) & F.variant_get("_list", "$[2]", "variant").isNull()
+    parsed = listed.select(
         "message_id", "kind", "ts",
-        F.try_parse_json(F.col("body")).alias("v"),
+        F.when(alone, _get(F.col("_list"), "$[0]")).alias("v"),
         F.col("body").rlike(r"^\s*\{").alias("_brace"),
     )
     fields = parsed.select(
@@ -89,7 +98,7 @@ def decode(messages: DataFrame) -> DataFrame:
         return F.when(e["t"] == "STRING", digits_to_bigint(e["s"])).otherwise(e["i"])
 
     def element_valid(e: Column) -> Column:
-        return e["n"] | e["t"].isin(INTEGER_TYPES) | ((e["t"] == "STRING") & digits_to_bigint(e["s"]).isNotNull())
+        return e["n"] | e["t"].rlike(INTEGER_TYPES) | ((e["t"] == "STRING") & e["s"].rlike(DIGITS))
 
     bills_is_list = F.col("_elements").isNotNull()
     decoded = typed.select(

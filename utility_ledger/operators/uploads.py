@@ -20,9 +20,9 @@ REJECT_ORDER = FIELD_ERRORS + ["unknown_utility", "unknown_apartment", "duplicat
 LINE_KEY = ["batch_file", "line_no"]
 BILL_KEY = ["util_id", "apart_id", "pay_period"]
 
-PERIOD_PATTERN = r"^(\d{4}-\d{2}-\d{2})( \d{1,2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?$"
-DAY_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
-VALUE_PATTERN = r"^-?[0-9]+(\.[0-9]{0,2})?$"
+PERIOD_PATTERN = r"^(\d{4}-\d{2}-\d{2})( \d{1,2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?\z"
+DAY_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
+VALUE_PATTERN = r"^-?[0-9]+(\.[0-9]{0,2})?\z"
 
 
 def _clean(c: str) -> Column:
@@ -78,13 +78,15 @@ def assign_ids(lines: DataFrame, bills: DataFrame) -> DataFrame:
     )
 
 
-def validate(coerced: DataFrame, bills: DataFrame, utilities: DataFrame, apartments: DataFrame) -> DataFrame:
+def validate(coerced: DataFrame, bills: DataFrame, utilities: DataFrame, apartments: DataFrame,
+             given: DataFrame | None = None) -> DataFrame:
     """Status per line: accepted with a new id, or rejected with its first failing reason.
 
     Existing natural keys are found with a semi join of the bills table against
     the (small) set of keys the upload names, so the bills table is filtered in
     its scan instead of being shuffled. Among lines that name the same new key,
-    the first by (batch_file, line_no) is accepted.
+    the first by (batch_file, line_no) is accepted. ``given`` (batch_file, line_no,
+    id) lists ids that lines got in an earlier load; those lines keep them.
     """
     known_util = utilities.select(F.col("id").alias("util_id"), F.lit(True).alias("_util_ok"))
     known_apart = apartments.select(F.col("id").alias("apart_id"), F.lit(True).alias("_apart_ok"))
@@ -105,7 +107,11 @@ def validate(coerced: DataFrame, bills: DataFrame, utilities: DataFrame, apartme
         .select(F.col("_first.batch_file").alias("batch_file"), F.col("_first.line_no").alias("line_no"),
                 F.lit(True).alias("_accepted"))
     )
-    accepted_ids = assign_ids(firsts, bills)
+    if given is None:
+        accepted_ids = assign_ids(firsts, bills)
+    else:
+        numbered_lines = assign_ids(firsts.join(given, LINE_KEY, "left_anti"), bills.select("id").unionByName(given.select("id")))
+        accepted_ids = numbered_lines.unionByName(given.select(*LINE_KEY, "id"))
     judged = (
         checked.join(firsts, LINE_KEY, "left")
         .join(accepted_ids, LINE_KEY, "left")

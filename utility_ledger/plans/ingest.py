@@ -21,37 +21,43 @@ def assign_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return uploads.assign_ids(read_uploads(spark, tables_dir), read_ledger(spark, tables_dir).bills)
 
 
-def loaded_bills(spark: SparkSession, tables_dir: str, exclude_files: DataFrame | None = None) -> DataFrame:
-    """The bills table plus every line loaded so far (optionally leaving out some files' loads)."""
-    ledger = read_ledger(spark, tables_dir)
-    appended_dir = f"{store_dir(spark, tables_dir)}/appended_bills"
-    if not path_exists(spark, appended_dir):
-        return ledger.bills
-    appended = spark.read.parquet(appended_dir)
-    if exclude_files is not None:
-        appended = appended.join(exclude_files, "batch_file", "left_anti")
-    return ledger.bills.unionByName(appended.select(*ledger.bills.columns))
+APPENDED = ("id bigint, util_id bigint, apart_id bigint, pay_period date, value decimal(10,2), pay_date date, "
+            "line_no int, batch_file string")
+
+
+def appended_bills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line loaded so far, with the id it was given."""
+    path = f"{store_dir(spark, tables_dir)}/appended_bills"
+    return spark.read.schema(APPENDED).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], APPENDED)
+
+
+def loaded_bills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bills table plus every line loaded so far."""
+    bills = read_ledger(spark, tables_dir).bills
+    return bills.unionByName(appended_bills(spark, tables_dir).select(*bills.columns))
 
 
 def ingest_bill_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate upload lines, append accepted ones to the bills store, write rejects.
 
     Appended rows live in one partition per export file, overwritten as a whole,
-    and a load is judged against the bills plus the loads of *other* files. A
-    rerun of the same files therefore rewrites the same rows with the same ids:
-    nothing is appended twice.
+    and a load is judged against the bills plus the loads of *other* files. Lines
+    loaded before keep their ids, whatever was loaded in between, so a rerun of
+    the same files rewrites the same rows: nothing is appended twice.
     """
     ledger = read_ledger(spark, tables_dir)
     raw = read_uploads(spark, tables_dir)
     files = raw.select("batch_file").distinct()
-    bills = loaded_bills(spark, tables_dir, exclude_files=files)
-    judged = uploads.validate(uploads.coerce(raw), bills, ledger.utilities, ledger.apartments)
+    appended = appended_bills(spark, tables_dir)
+    bills = ledger.bills.unionByName(appended.join(files, "batch_file", "left_anti").select(*ledger.bills.columns))
+    given = appended.join(files, "batch_file", "left_semi").select(*uploads.LINE_KEY, "id")
+    judged = uploads.validate(uploads.coerce(raw), bills, ledger.utilities, ledger.apartments, given)
     run = new_run_dir(spark, "ingest")
     judged.write.parquet(f"{run}/judged")
     judged = spark.read.parquet(f"{run}/judged")
     judged.filter(F.col("status") == "rejected").select(*uploads.LINE_KEY, "reason").write.parquet(f"{run}/rejects")
     accepted = judged.filter(F.col("status") == "accepted").select(
-        F.col("new_id").alias("id"), "util_id", "apart_id", "pay_period", "value", "pay_date", "batch_file",
+        F.col("new_id").alias("id"), "util_id", "apart_id", "pay_period", "value", "pay_date", "line_no", "batch_file",
     )
     (accepted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_file").parquet(f"{store_dir(spark, tables_dir)}/appended_bills"))

@@ -30,8 +30,9 @@ def ledger_integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every violation, then summarize the written list per table and rule."""
     ledger = read_ledger(spark, tables_dir)
     run = new_run_dir(spark, "integrity")
-    quality.all_violations(ledger).write.partitionBy("table_name").parquet(f"{run}/violations")
-    written = spark.read.parquet(f"{run}/violations")
+    violations = quality.all_violations(ledger)
+    violations.write.partitionBy("table_name").parquet(f"{run}/violations")
+    written = spark.read.schema(violations.schema).parquet(f"{run}/violations")
     summary = quality.integrity_report(ledger, written)
     summary.write.parquet(f"{run}/summary")
     return spark.read.parquet(f"{run}/summary")

@@ -11,20 +11,19 @@ skipping instead of a full scan.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from utility_ledger.operators import billing, history, payments, requests
 from utility_ledger.operators.ordering import numbered
-from utility_ledger.sources.store import VersionedTable, new_run_dir, workspace
+from utility_ledger.sources.store import VersionedTable, list_dirs, new_run_dir, path_exists, qualified, workspace
 from utility_ledger.sources.tables import Ledger, read_ledger, read_messages
 
 
 def store_dir(spark: SparkSession, tables_dir: str) -> str:
     """The folder of tables derived from one ledger (one folder per source ledger)."""
-    key = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    key = hashlib.sha1(qualified(spark, tables_dir).encode()).hexdigest()[:12]
     return workspace(spark, "store", key)
 
 
@@ -32,16 +31,18 @@ def derived_table(spark: SparkSession, tables_dir: str, name: str) -> VersionedT
     return VersionedTable(spark, f"{store_dir(spark, tables_dir)}/{name}")
 
 
-def _decoded(spark: SparkSession, tables_dir: str, reused: bool = True) -> DataFrame:
+def _decoded(spark: SparkSession, tables_dir: str, reused: bool = True, kind: str | None = None) -> DataFrame:
     """The decoded queue; checkpointed to the shared folder when several branches read it.
 
     Request jobs often read the decoded queue from several branches (quarantine,
     payments, debts, histories, empty replies); Spark cannot reuse the JSON
     decoding across branches that prune different columns, so it is computed
     once and read back, which also cuts the lineage. A job that reads it once
-    (``reused=False``) skips the extra write.
+    (``reused=False``) skips the extra write. With ``kind`` only messages of that
+    kind are read and parsed.
     """
-    decoded = requests.decode(read_messages(spark, tables_dir))
+    messages = read_messages(spark, tables_dir)
+    decoded = requests.decode(messages if kind is None else messages.filter(F.col("kind") == kind))
     return decoded.checkpoint() if reused else decoded
 
 
@@ -126,7 +127,7 @@ def debt_answers(decoded: DataFrame, documents: DataFrame) -> DataFrame:
 
 def answer_debt_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     ledger = read_ledger(spark, tables_dir)
-    decoded = _decoded(spark, tables_dir)
+    decoded = _decoded(spark, tables_dir, kind="utils")
     run = new_run_dir(spark, "debt_requests")
     quarantine(decoded, run, ["utils"])
     answers = debt_answers(decoded, billing.debt_documents(ledger))
@@ -147,7 +148,7 @@ def history_answers(ledger: Ledger, decoded: DataFrame) -> DataFrame:
 
 def answer_history_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     ledger = read_ledger(spark, tables_dir)
-    decoded = _decoded(spark, tables_dir)
+    decoded = _decoded(spark, tables_dir, kind="histories")
     run = new_run_dir(spark, "history_requests")
     quarantine(decoded, run, ["histories"])
     written = write_keyed(history_answers(ledger, decoded), f"{run}/responses", "queue_name", "ts", "message_id")
@@ -156,24 +157,24 @@ def answer_history_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def history_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     ledger = read_ledger(spark, tables_dir)
-    asked = _history_requests(ledger, _decoded(spark, tables_dir, reused=False))
+    asked = _history_requests(ledger, _decoded(spark, tables_dir, reused=False, kind="histories"))
     return history.history_range(asked, billing.paid_statement(ledger))
 
 
 def history_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     ledger = read_ledger(spark, tables_dir)
-    return history.history_freshness(_history_requests(ledger, _decoded(spark, tables_dir, reused=False)))
+    return history.history_freshness(_history_requests(ledger, _decoded(spark, tables_dir, reused=False, kind="histories")))
 
 
 def rank_pay_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     ledger = read_ledger(spark, tables_dir)
-    asked = _history_requests(ledger, _decoded(spark, tables_dir, reused=False))
-    return history.rank_pay_days(history.ranged_rows(asked, billing.paid_statement(ledger)))
+    asked = _history_requests(ledger, _decoded(spark, tables_dir, reused=False, kind="histories"))
+    return history.rank_pay_days(history.history_range(asked, billing.paid_statement(ledger)))
 
 
 def history_page(spark: SparkSession, tables_dir: str, max_days: int = 3) -> DataFrame:
     ledger = read_ledger(spark, tables_dir)
-    asked = _history_requests(ledger, _decoded(spark, tables_dir, reused=False))
+    asked = _history_requests(ledger, _decoded(spark, tables_dir, reused=False, kind="histories"))
     answered = history.answer_history(asked, billing.paid_statement(ledger), keep=["up_day", "down_day"])
     return history.history_page(answered, max_days)
 
@@ -185,21 +186,21 @@ def _outcomes(ledger: Ledger, decoded: DataFrame) -> DataFrame:
 
 
 def explode_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return payments.explode_payments(payments.payment_requests(_decoded(spark, tables_dir, reused=False)))
+    return payments.explode_payments(payments.payment_requests(_decoded(spark, tables_dir, reused=False, kind="payments")))
 
 
 def settle_bills(spark: SparkSession, tables_dir: str) -> DataFrame:
-    outcomes = _outcomes(read_ledger(spark, tables_dir), _decoded(spark, tables_dir))
+    outcomes = _outcomes(read_ledger(spark, tables_dir), _decoded(spark, tables_dir, kind="payments"))
     return payments.settlements(outcomes).select("bill_id", "message_id", "pay_date")
 
 
 def payment_id_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return payments.outcome_counts(_outcomes(read_ledger(spark, tables_dir), _decoded(spark, tables_dir)))
+    return payments.outcome_counts(_outcomes(read_ledger(spark, tables_dir), _decoded(spark, tables_dir, kind="payments")))
 
 
 def prune_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     ledger = read_ledger(spark, tables_dir)
-    settled = payments.settlements(_outcomes(ledger, _decoded(spark, tables_dir)))
+    settled = payments.settlements(_outcomes(ledger, _decoded(spark, tables_dir, kind="payments")))
     return payments.prune_documents(billing.debt_documents(ledger), settled)
 
 
@@ -217,13 +218,13 @@ def _settle(spark: SparkSession, tables_dir: str, decoded: DataFrame, run: str)
 def merge_settlements_into_bills(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the bills table with settled pay dates; a replay publishes the same table."""
     run = new_run_dir(spark, "merge_settlements")
-    _, _, settled_bills = _settle(spark, tables_dir, _decoded(spark, tables_dir), run)
+    _, _, settled_bills = _settle(spark, tables_dir, _decoded(spark, tables_dir, kind="payments"), run)
     return settled_bills
 
 
 def apply_payment_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Settle every payment once, publish the settled ledger and the pruned snapshot."""
-    decoded = _decoded(spark, tables_dir)
+    decoded = _decoded(spark, tables_dir, kind="payments")
     run = new_run_dir(spark, "payment_requests")
     quarantine(decoded, run, ["payments"])
     ledger, outcomes, _ = _settle(spark, tables_dir, decoded, run)
@@ -237,7 +238,7 @@ def apply_payment_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def settlement_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per owned apartment, money before and after settling: nothing is created or lost."""
     ledger = read_ledger(spark, tables_dir)
-    settled = payments.settlements(_outcomes(ledger, _decoded(spark, tables_dir)))
+    settled = payments.settlements(_outcomes(ledger, _decoded(spark, tables_dir, kind="payments")))
     bills = billing.counted_bills(ledger).join(
         settled.select(F.col("bill_id").alias("id"), F.lit(True).alias("settled")), "id", "left",
     )
@@ -264,7 +265,7 @@ def settlement_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame
 def snapshot_rebuild_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apartments whose pruned debt document differs from one rebuilt from the settled ledger."""
     ledger = read_ledger(spark, tables_dir)
-    settled = payments.settlements(_outcomes(ledger, _decoded(spark, tables_dir)))
+    settled = payments.settlements(_outcomes(ledger, _decoded(spark, tables_dir, kind="payments")))
     pruned = payments.prune_documents(billing.debt_documents(ledger), settled).select(
         "apart_id", F.filter("bills", lambda g: F.size(g["bills_id"]) > 0).alias("pruned"),
     )
@@ -301,7 +302,7 @@ def serve_queue(spark: SparkSession, tables_dir: str) -> str:
     Returns the folder of the run; its ``responses`` are sorted by queue_name.
     """
     decoded = _decoded(spark, tables_dir)
-    run = new_run_dir(spark, "serve_queue")
+    run = f"{store_dir(spark, tables_dir)}/served/{new_run_dir(spark, 'serve_queue').rsplit('/', 1)[1]}"
     quarantine(decoded, run, requests.REQUEST_KINDS)
     ledger, outcomes, settled_bills = _settle(spark, tables_dir, decoded, run)
     settled_ledger = ledger.with_bills(settled_bills)
@@ -353,13 +354,17 @@ def busiest_queue(responses: DataFrame) -> DataFrame:
     )
 
 
+def finished_run(spark: SparkSession, tables_dir: str) -> str:
+    """The newest run that has written all its responses; serves the queue if there is none."""
+    served = f"{store_dir(spark, tables_dir)}/served"
+    done = [f"{served}/{run}" for run in list_dirs(spark, served) if path_exists(spark, f"{served}/{run}/responses/_SUCCESS")]
+    return done[-1] if done else serve_queue(spark, tables_dir)
+
+
 def read_reply_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every response sent to the busiest reply queue, in send order, numbered from 1."""
-    run = serve_queue(spark, tables_dir)
-    responses = spark.read.parquet(f"{run}/responses")
+    responses = spark.read.parquet(f"{finished_run(spark, tables_dir)}/responses")
     chosen = responses.join(busiest_queue(responses), "queue_name", "left_semi")
     return numbered(chosen, ["ts", "message_id"], "ord").select(
         F.col("ord").cast("int").alias("ord"), "message_id", "kind", "ts", "status_code",
     ).orderBy("ord")
-
-

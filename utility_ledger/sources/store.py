@@ -39,6 +39,12 @@ def _filesystem(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, the same from every working directory for full paths."""
+    fs, hadoop_path = _filesystem(spark, path)
+    return fs.makeQualified(hadoop_path).toString()
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, root = _filesystem(spark, path)
     if not fs.exists(root):
