@@ -75,7 +75,11 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def anchor_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    done: set[int] = set()
     for batch in batches:
+        # of a large group of copies, each task reports one text
+        fresh = [k for k, text_id in enumerate(batch.column("text_id").to_pylist()) if not (text_id in done or done.add(text_id))]
+        batch = batch.take(pa.array(fresh, pa.int64()))
         for texts in (batch.slice(k, 256) for k in range(0, len(batch), 256)):
             found = [anchors(text) for text in texts.column("text").to_pylist()]
             at, hashes, around = (np.concatenate(x) for x in zip(*found, strict=True))
