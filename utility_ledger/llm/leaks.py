@@ -131,21 +131,30 @@ def leaked(docs: DataFrame, items: DataFrame, edits: float = EDITS) -> DataFrame
     seeds = docs.sparkSession.sparkContext.broadcast(seed_table(items))
     longest = int(items.agg(F.max(F.length("text"))).first()[0] or 0)
 
+    # edits before the first seed shift the start
+    slack, width = int(longest * edits) + 1, WINDOWS[-1]
+
+    def embedded_windows(found: list[tuple]) -> pa.RecordBatch:
+        doc_id, place, window, piece = zip(*found, strict=True)
+        codes = np.frombuffer(b"".join(window), np.uint8).reshape(len(found), width)
+        keys = np.concatenate([window_keys(codes[:, :size]) for size in WINDOWS], axis=1)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(doc_id, pa.int64()), pa.array(place, pa.int64()), pa.array(piece, pa.binary()), pa.array(keys.tolist(), pa.list_(pa.int64()))],
+            names=["doc_id", "place", "piece", "keys"])
+
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: list[tuple] = []
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 codes = folded(text)
-                starts = item_starts(codes, seeds.value) if len(codes) >= WINDOWS[0] else ()
-                for part in (starts[k:k + 200] for k in range(0, len(starts), 200)):
-                    sizes = [w for w in WINDOWS if w * (1 - edits) <= len(codes) - part[0]]
-                    padded = np.concatenate([codes, np.zeros(WINDOWS[-1], np.uint8)])
-                    keys = np.concatenate([window_keys(padded[part[:, None] + np.arange(w)]) for w in sizes], axis=1)
-                    # edits before the first seed shift the start
-                    slack = int(longest * edits) + 1
-                    pieces = [codes[max(0, s - slack):s + longest + slack].tobytes() for s in part]
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array([doc_id] * len(part), pa.int64()), pa.array(part), pa.array(pieces, pa.binary()),
-                        pa.array(keys.tolist(), pa.list_(pa.int64()))], names=["doc_id", "place", "piece", "keys"])
+                for start in item_starts(codes, seeds.value) if len(codes) >= GRAM + RUN else ():
+                    found.append((doc_id, int(start), codes[start:start + width].tobytes().ljust(width, b"\0"),
+                                  codes[max(0, start - slack):start + longest + slack].tobytes()))
+                    if len(found) == 2000:
+                        yield embedded_windows(found)
+                        found = []
+        if found:
+            yield embedded_windows(found)
 
     def item_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
