@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = [
-    "users", "apartments", "ownerships", "utilities", "bills", "queue_messages", "deliveries", "bill_uploads",
+    "users", "apartments", "ownerships", "utilities", "bills", "queue_messages", "deliveries", "bill_uploads", "logins",
 ]
 
 

@@ -30,7 +30,7 @@ def test_history_page_keeps_nearest_days(spark, dataset):
     folder = tables(dataset)
     answers = {r["message_id"]: r["rows"] for r in serving.answer_history_requests(spark, folder).collect()}
     cursors = {r["message_id"]: (r["up_day"], r["down_day"]) for r in serving._history_requests(
-        serving.read_ledger(spark, folder), serving._decoded(spark, folder)).collect()}
+        serving.read_ledger(spark, folder), serving.decoded_queue(spark, folder)).collect()}
     expected = []
     for mid, rows in answers.items():
         if not rows:

@@ -14,6 +14,8 @@ so deduplication groups on all columns with a hash aggregate.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,7 +45,8 @@ def decode(messages: DataFrame) -> DataFrame:
 
     Columns: message_id, kind, ts, answerable, reason (why it cannot be answered),
     queue_name, apartment_id, apart_id, has_date_up, date_up, has_date_down,
-    date_down, bills_id (elements as text), bill_ids (elements as bigint),
+    date_down, has_credentials (both login keys are there; their values are never
+    read), bills_id (elements as text), bill_ids (elements as bigint),
     bills_is_list, bills_valid.
 
     The body is parsed once; later steps read fields of the parsed value. The
@@ -71,6 +74,8 @@ def decode(messages: DataFrame) -> DataFrame:
         _get(F.col("v"), "$.request_body.date_up").alias("_up"),
         _get(F.col("v"), "$.request_body.date_down").alias("_down"),
         _get(F.col("v"), "$.path_params.apartment_id", "string").alias("_apartment"),
+        (_get(F.col("v"), "$.request_body.username").isNotNull()
+         & _get(F.col("v"), "$.request_body.password").isNotNull()).alias("_credentials"),
     )
     typed = fields.select(
         "*",
@@ -112,6 +117,7 @@ def decode(messages: DataFrame) -> DataFrame:
         when_readable(F.try_variant_get(F.col("_up"), "$", "string")).alias("date_up"),
         (readable & F.col("_down").isNotNull()).alias("has_date_down"),
         when_readable(F.try_variant_get(F.col("_down"), "$", "string")).alias("date_down"),
+        (readable & F.col("_credentials")).alias("has_credentials"),
         F.transform("_elements", lambda e: e["s"]).alias("bills_id"),
         F.transform("_elements", element_id).alias("bill_ids"),
         bills_is_list.alias("bills_is_list"),
@@ -138,10 +144,10 @@ def deduplicate_messages(messages: DataFrame) -> DataFrame:
     return messages.groupBy("message_id", "kind", "ts", "body").agg(F.count("*").cast("int").alias("copies"))
 
 
-def failed_messages(decoded: DataFrame) -> DataFrame:
+def failed_messages(decoded: DataFrame, kinds: Sequence[str] = REQUEST_KINDS) -> DataFrame:
     """Request messages that cannot be answered (no reply queue to answer on), with the reason."""
     return (
-        decoded.filter(F.col("kind").isin(REQUEST_KINDS) & ~F.col("answerable"))
+        decoded.filter(F.col("kind").isin(list(kinds)) & ~F.col("answerable"))
         .select("message_id", "kind", "ts", "reason")
     )
 

@@ -31,7 +31,7 @@ def derived_table(spark: SparkSession, tables_dir: str, name: str) -> VersionedT
     return VersionedTable(spark, f"{store_dir(spark, tables_dir)}/{name}")
 
 
-def _decoded(spark: SparkSession, tables_dir: str, reused: bool = True, kind: str | None = None) -> DataFrame:
+def decoded_queue(spark: SparkSession, tables_dir: str, reused: bool = True, kind: str | None = None) -> DataFrame:
     """The decoded queue; checkpointed to the shared folder when several branches read it.
 
     Request jobs often read the decoded queue from several branches (quarantine,
@@ -58,8 +58,7 @@ def write_keyed(df: DataFrame, path: str, key: str, *order: str) -> DataFrame:
 
 
 def quarantine(decoded: DataFrame, run: str, kinds: list[str]) -> None:
-    failed = requests.failed_messages(decoded.filter(F.col("kind").isin(kinds)))
-    failed.write.parquet(f"{run}/quarantine")
+    requests.failed_messages(decoded, kinds).write.parquet(f"{run}/quarantine")
 
 
 # ---------------------------------------------------------------- decoding and status
@@ -74,12 +73,12 @@ def deduplicate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def failed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return requests.failed_messages(_decoded(spark, tables_dir, reused=False))
+    return requests.failed_messages(decoded_queue(spark, tables_dir, reused=False))
 
 
 def classify_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     ledger = read_ledger(spark, tables_dir)
-    return requests.classify(_decoded(spark, tables_dir, reused=False), billing.owned_apartments(ledger))
+    return requests.classify(decoded_queue(spark, tables_dir, reused=False), billing.owned_apartments(ledger))
 
 
 def request_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,11 +86,11 @@ def request_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hot_apartments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return requests.hot_apartments(_decoded(spark, tables_dir, reused=False))
+    return requests.hot_apartments(decoded_queue(spark, tables_dir, reused=False))
 
 
 def approx_distinct_requesters_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return requests.approx_distinct_requesters_daily(_decoded(spark, tables_dir, reused=False))
+    return requests.approx_distinct_requesters_daily(decoded_queue(spark, tables_dir, reused=False))
 
 
 # ---------------------------------------------------------------- snapshot and bounds
@@ -127,7 +126,7 @@ def debt_answers(decoded: DataFrame, documents: DataFrame) -> DataFrame:
 
 def answer_debt_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     ledger = read_ledger(spark, tables_dir)
-    decoded = _decoded(spark, tables_dir, kind="utils")
+    decoded = decoded_queue(spark, tables_dir, kind="utils")
     run = new_run_dir(spark, "debt_requests")
     quarantine(decoded, run, ["utils"])
     answers = debt_answers(decoded, billing.debt_documents(ledger))
@@ -148,7 +147,7 @@ def history_answers(ledger: Ledger, decoded: DataFrame) -> DataFrame:
 
 def answer_history_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     ledger = read_ledger(spark, tables_dir)
-    decoded = _decoded(spark, tables_dir, kind="histories")
+    decoded = decoded_queue(spark, tables_dir, kind="histories")
     run = new_run_dir(spark, "history_requests")
     quarantine(decoded, run, ["histories"])
     written = write_keyed(history_answers(ledger, decoded), f"{run}/responses", "queue_name", "ts", "message_id")
@@ -157,24 +156,24 @@ def answer_history_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def history_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     ledger = read_ledger(spark, tables_dir)
-    asked = _history_requests(ledger, _decoded(spark, tables_dir, reused=False, kind="histories"))
+    asked = _history_requests(ledger, decoded_queue(spark, tables_dir, reused=False, kind="histories"))
     return history.history_range(asked, billing.paid_statement(ledger))
 
 
 def history_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     ledger = read_ledger(spark, tables_dir)
-    return history.history_freshness(_history_requests(ledger, _decoded(spark, tables_dir, reused=False, kind="histories")))
+    return history.history_freshness(_history_requests(ledger, decoded_queue(spark, tables_dir, reused=False, kind="histories")))
 
 
 def rank_pay_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     ledger = read_ledger(spark, tables_dir)
-    asked = _history_requests(ledger, _decoded(spark, tables_dir, reused=False, kind="histories"))
+    asked = _history_requests(ledger, decoded_queue(spark, tables_dir, reused=False, kind="histories"))
     return history.rank_pay_days(history.history_range(asked, billing.paid_statement(ledger)))
 
 
 def history_page(spark: SparkSession, tables_dir: str, max_days: int = 3) -> DataFrame:
     ledger = read_ledger(spark, tables_dir)
-    asked = _history_requests(ledger, _decoded(spark, tables_dir, reused=False, kind="histories"))
+    asked = _history_requests(ledger, decoded_queue(spark, tables_dir, reused=False, kind="histories"))
     answered = history.answer_history(asked, billing.paid_statement(ledger), keep=["up_day", "down_day"])
     return history.history_page(answered, max_days)
 
@@ -186,48 +185,50 @@ def _outcomes(ledger: Ledger, decoded: DataFrame) -> DataFrame:
 
 
 def explode_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return payments.explode_payments(payments.payment_requests(_decoded(spark, tables_dir, reused=False, kind="payments")))
+    return payments.explode_payments(payments.payment_requests(decoded_queue(spark, tables_dir, reused=False, kind="payments")))
 
 
 def settle_bills(spark: SparkSession, tables_dir: str) -> DataFrame:
-    outcomes = _outcomes(read_ledger(spark, tables_dir), _decoded(spark, tables_dir, kind="payments"))
+    outcomes = _outcomes(read_ledger(spark, tables_dir), decoded_queue(spark, tables_dir, kind="payments"))
     return payments.settlements(outcomes).select("bill_id", "message_id", "pay_date")
 
 
 def payment_id_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return payments.outcome_counts(_outcomes(read_ledger(spark, tables_dir), _decoded(spark, tables_dir, kind="payments")))
+    return payments.outcome_counts(_outcomes(read_ledger(spark, tables_dir), decoded_queue(spark, tables_dir, kind="payments")))
 
 
 def prune_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     ledger = read_ledger(spark, tables_dir)
-    settled = payments.settlements(_outcomes(ledger, _decoded(spark, tables_dir, kind="payments")))
+    settled = payments.settlements(_outcomes(ledger, decoded_queue(spark, tables_dir, kind="payments")))
     return payments.prune_documents(billing.debt_documents(ledger), settled)
 
 
-def _settle(spark: SparkSession, tables_dir: str, decoded: DataFrame, run: str) -> tuple[Ledger, DataFrame, DataFrame]:
-    """Apply all payment requests; returns the ledger, written outcomes and the published settled bills."""
-    ledger = read_ledger(spark, tables_dir)
+def settle_ledger(spark: SparkSession, tables_dir: str, ledger: Ledger, decoded: DataFrame, run: str,
+                  published: str = "bills") -> tuple[DataFrame, DataFrame]:
+    """Apply all payment requests to ``ledger``; returns the written outcomes and the bills published under that name."""
     outcomes = _outcomes(ledger, decoded)
     outcomes.write.parquet(f"{run}/outcomes")
     outcomes = spark.read.parquet(f"{run}/outcomes")
     merged = payments.merge_settlements(ledger.bills, payments.settlements(outcomes))
-    path = derived_table(spark, tables_dir, "bills").publish(merged.repartition("id"), sort_within=["id"])
-    return ledger, outcomes, spark.read.schema(ledger.bills.schema).parquet(path)
+    path = derived_table(spark, tables_dir, published).publish(merged.repartition("id"), sort_within=["id"])
+    return outcomes, spark.read.schema(ledger.bills.schema).parquet(path)
 
 
 def merge_settlements_into_bills(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the bills table with settled pay dates; a replay publishes the same table."""
     run = new_run_dir(spark, "merge_settlements")
-    _, _, settled_bills = _settle(spark, tables_dir, _decoded(spark, tables_dir, kind="payments"), run)
+    decoded = decoded_queue(spark, tables_dir, kind="payments")
+    _, settled_bills = settle_ledger(spark, tables_dir, read_ledger(spark, tables_dir), decoded, run)
     return settled_bills
 
 
 def apply_payment_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Settle every payment once, publish the settled ledger and the pruned snapshot."""
-    decoded = _decoded(spark, tables_dir, kind="payments")
+    decoded = decoded_queue(spark, tables_dir, kind="payments")
     run = new_run_dir(spark, "payment_requests")
     quarantine(decoded, run, ["payments"])
-    ledger, outcomes, _ = _settle(spark, tables_dir, decoded, run)
+    ledger = read_ledger(spark, tables_dir)
+    outcomes, _ = settle_ledger(spark, tables_dir, ledger, decoded, run)
     snapshots = derived_table(spark, tables_dir, "debt_snapshots")
     current = snapshots.read() if snapshots.latest() else billing.debt_documents(ledger)
     pruned = payments.prune_documents(current, payments.settlements(outcomes))
@@ -238,7 +239,7 @@ def apply_payment_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def settlement_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per owned apartment, money before and after settling: nothing is created or lost."""
     ledger = read_ledger(spark, tables_dir)
-    settled = payments.settlements(_outcomes(ledger, _decoded(spark, tables_dir, kind="payments")))
+    settled = payments.settlements(_outcomes(ledger, decoded_queue(spark, tables_dir, kind="payments")))
     bills = billing.counted_bills(ledger).join(
         settled.select(F.col("bill_id").alias("id"), F.lit(True).alias("settled")), "id", "left",
     )
@@ -265,7 +266,7 @@ def settlement_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame
 def snapshot_rebuild_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apartments whose pruned debt document differs from one rebuilt from the settled ledger."""
     ledger = read_ledger(spark, tables_dir)
-    settled = payments.settlements(_outcomes(ledger, _decoded(spark, tables_dir, kind="payments")))
+    settled = payments.settlements(_outcomes(ledger, decoded_queue(spark, tables_dir, kind="payments")))
     pruned = payments.prune_documents(billing.debt_documents(ledger), settled).select(
         "apart_id", F.filter("bills", lambda g: F.size(g["bills_id"]) > 0).alias("pruned"),
     )
@@ -301,10 +302,11 @@ def serve_queue(spark: SparkSession, tables_dir: str) -> str:
 
     Returns the folder of the run; its ``responses`` are sorted by queue_name.
     """
-    decoded = _decoded(spark, tables_dir)
+    decoded = decoded_queue(spark, tables_dir)
     run = f"{store_dir(spark, tables_dir)}/served/{new_run_dir(spark, 'serve_queue').rsplit('/', 1)[1]}"
     quarantine(decoded, run, requests.REQUEST_KINDS)
-    ledger, outcomes, settled_bills = _settle(spark, tables_dir, decoded, run)
+    ledger = read_ledger(spark, tables_dir)
+    _, settled_bills = settle_ledger(spark, tables_dir, ledger, decoded, run)
     settled_ledger = ledger.with_bills(settled_bills)
 
     documents = billing.debt_documents(settled_ledger)
@@ -317,20 +319,20 @@ def serve_queue(spark: SparkSession, tables_dir: str) -> str:
     bounds = derived_table(spark, tables_dir, "history_bounds").read()
 
     debts = debt_answers(decoded, documents).select(
-        "message_id", F.lit("utils").alias("kind"), "queue_name", "status_code", "ts",
+        "message_id", F.lit("utils").alias("kind"), "queue_name", "apart_id", "status_code", "ts",
         _debt_payload().alias("payload"),
     )
     asked = history.history_requests(decoded, bounds)
     answered = history.answer_history(asked, billing.paid_statement(settled_ledger), keep=["ts", "reason"])
     histories = answered.select(
-        "message_id", F.lit("histories").alias("kind"), "queue_name", "status_code", "ts",
+        "message_id", F.lit("histories").alias("kind"), "queue_name", "apart_id", "status_code", "ts",
         F.when(F.col("status_code") == 200, F.to_json(F.struct(F.transform("rows", lambda r: F.array(
             F.date_format(r["pay_date"], "yyyy-MM-dd"), r["util_name"], r["company_name"],
             r["pay_periods"], r["payments"],
         )).alias("payments")))).otherwise(_error(F.col("reason"))).alias("payload"),
     )
     paid = payments.payment_requests(decoded).select(
-        "message_id", F.lit("payments").alias("kind"), "queue_name", "status_code", "ts",
+        "message_id", F.lit("payments").alias("kind"), "queue_name", "apart_id", "status_code", "ts",
         F.when(F.col("status_code") == 204, F.lit("{}")).otherwise(_error(F.col("reason"))).alias("payload"),
     )
     write_keyed(debts.unionByName(histories).unionByName(paid), f"{run}/responses", "queue_name", "ts", "message_id")
@@ -368,3 +370,15 @@ def read_reply_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return numbered(chosen, ["ts", "message_id"], "ord").select(
         F.col("ord").cast("int").alias("ord"), "message_id", "kind", "ts", "status_code",
     ).orderBy("ord")
+
+
+def reply_queue_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per reply queue: responses written to it, how many were errors, and when the first and last were asked for."""
+    responses = spark.read.parquet(f"{finished_run(spark, tables_dir)}/responses")
+    return responses.groupBy("queue_name").agg(
+        F.count("*").alias("responses"),
+        F.count_if(F.col("status_code") >= 400).alias("errors"),
+        F.count_distinct("apart_id").alias("apartments"),
+        F.min("ts").alias("first_sent"), F.max("ts").alias("last_sent"),
+        F.max_by("status_code", F.struct("ts", "message_id")).alias("last_status"),
+    )

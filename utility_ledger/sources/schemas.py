@@ -34,6 +34,8 @@ QUEUE_MESSAGES = _schema(("message_id", STR), ("kind", STR), ("ts", TS), ("body"
 
 DELIVERIES = _schema(("message_id", STR), ("attempt", T.IntegerType()), ("ok", T.BooleanType()), ("received_at", TS))
 
+LOGINS = _schema(("message_id", STR), ("user_id", LONG), ("outcome", STR), ("decided_at", TS))
+
 BILL_UPLOADS = _schema(
     ("batch_file", STR), ("line_no", T.IntegerType()), ("util_id", STR), ("apart_id", STR), ("pay_period", STR),
     ("value", STR), ("pay_date", STR),
@@ -49,6 +51,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "bills": BILLS,
     "queue_messages": QUEUE_MESSAGES,
     "deliveries": DELIVERIES,
+    "logins": LOGINS,
     "bill_uploads": BILL_UPLOADS,
 }
 
