@@ -52,6 +52,18 @@ def test_shingle_components_equal_brute_force(spark):
     assert got == {k: (len(s), label[k]) for k, s in enumerate(sets)}
 
 
+def test_copies_that_only_resemble_their_original_are_linked_through_it(spark):
+    source, base = random.Random(3), prose(1, 300).split()
+    texts = [" ".join(base)]
+    for k in range(80):
+        words = list(base)
+        for at in source.sample(range(5, 295, 6), 5):
+            words[at] = f"edit{k}"
+        texts.append(" ".join(words))
+    source.shuffle(texts)
+    assert {r["component_id"] for r in set_join.components(documents(spark, texts)).collect()} == {0}
+
+
 def test_suffix_order_equals_sorting():
     source = np.random.default_rng(0)
     for size in (1, 2, 3, 4, 5, 50, 51, 52, 400):

@@ -18,7 +18,9 @@ Work per step stays in proportion to the documents:
   below 1e-10.
 * In a part shared by many sets, each set is compared with one pivot instead of
   every other set. All parts of a near-copy group have the same few pivots, so
-  the group hangs together through them; small groups are compared in full.
+  the group hangs together through them; small groups are compared in full. A
+  large group is also compared with the set that shares most with its pivot, as
+  edited copies may resemble their original but not each other.
 * Pairs whose ends are already connected are not verified.
 """
 
@@ -159,8 +161,13 @@ def similar_sets(docs: DataFrame, percent: int = 80) -> tuple[DataFrame, DataFra
     links = staged(linked(best), "set_links")
     labels = connected(links)
     label = labels.select(F.col("set_id").alias("b"), F.col("label").alias("label_b"))
+    # a pivot may be an edited copy; the set that shares most with it is closer to what they were all copied from
+    centre = pairs.groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("centre"), F.count("*").alias("members"))
+    central = pairs.join(centre.filter(F.col("members") >= SMALL_GROUP), "a").filter("b <> centre").select(
+        F.col("centre").alias("a"), "b")
     apart = (
-        pairs.join(labels.select(F.col("set_id").alias("a"), F.col("label").alias("label_a")), "a", "left")
+        pairs.select("a", "b").unionByName(central).distinct()
+        .join(labels.select(F.col("set_id").alias("a"), F.col("label").alias("label_a")), "a", "left")
         .join(label, "b", "left")
         .filter(F.coalesce("label_a", "a") != F.coalesce("label_b", "b"))
         .join(best, ["a", "b"], "left_anti")
