@@ -64,6 +64,26 @@ def test_copies_that_only_resemble_their_original_are_linked_through_it(spark):
     assert {r["component_id"] for r in set_join.components(documents(spark, texts)).collect()} == {0}
 
 
+def test_similar_copies_far_from_the_rest_of_a_large_group_are_linked(spark):
+    source, base = random.Random(7), prose(1, 300).split()
+
+    def edited(words, name, count):
+        words = list(words)
+        for at in source.sample(range(5, 295, 6), count):
+            words[at] = name
+        return words
+
+    texts = [edited(base, "first", 3), edited(base, "second", 3)]
+    for k in range(30):
+        far = edited(base, f"far{k}", 9)
+        texts += [far, edited(far, f"twin{k}", 1)]
+    sets = [{tuple(words[k:k + 5]) for k in range(296)} for words in texts]
+    links = {(a, b) for a, b in itertools.combinations(range(62), 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    assert links == {(k, k + 1) for k in range(0, 62, 2)}
+    got = {r["doc_id"]: r["component_id"] for r in set_join.components(documents(spark, map(" ".join, texts))).collect()}
+    assert got == {k: k - k % 2 for k in range(62)}
+
+
 def test_suffix_order_equals_sorting():
     source = np.random.default_rng(0)
     for size in (1, 2, 3, 4, 5, 50, 51, 52, 400):

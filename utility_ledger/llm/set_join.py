@@ -21,6 +21,8 @@ Work per step stays in proportion to the documents:
   the group hangs together through them; small groups are compared in full. A
   large group is also compared with the set that shares most with its pivot, as
   edited copies may resemble their original but not each other.
+* Sets that met only under pivots and may still have a similar one elsewhere are
+  joined at the end on their rarest shingles, so that no link depends on the pivots.
 * Pairs whose ends are already connected are not verified.
 """
 
@@ -30,7 +32,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from utility_ledger.llm.hashing import mix, shingles
@@ -121,6 +123,14 @@ def shingle_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([batch.column("set_id"), pa.array(found, pa.binary())], names=["set_id", "found"])
 
 
+def word_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in range(len(batch)):
+            words = np.frombuffer(batch.column("found")[row].as_buffer(), np.int64)
+            others = [pa.repeat(batch.column(name)[row], len(words)) for name in ("set_id", "n_shingles", "label")]
+            yield pa.RecordBatch.from_arrays([*others, pa.array(words)], names=["set_id", "n_shingles", "label", "word"])
+
+
 def verifier(percent: int):
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,6 +143,57 @@ def verifier(percent: int):
     return verified
 
 
+def needed_parts(size: str) -> Column:
+    """Fewest parts that a set of this many shingles shares with a similar one.
+
+    Small sets share four fifths of their shingles. Larger ones share more than a
+    third of their parts on average; an eighth leaves room for uneven sketches.
+    """
+    largest = F.least(F.pow(2.0, F.ceil(F.log2(size))), F.lit(SKETCHED))
+    return F.when(F.col(size) <= 0.8 * WHOLE, F.col(size) * 0.8).otherwise(largest * PARTS / 8)
+
+
+def unsettled(pairs: DataFrame, sizes: DataFrame, labels: DataFrame) -> DataFrame:
+    """Sets (set_id, n_shingles, label) that may be similar to one with another label they were never compared with.
+
+    Two such sets only share parts of large groups, and so have met the same
+    pivots; each has as many parts in common with pivots of mixed company as
+    similar sets share.
+    """
+    large = pairs.groupBy("a").agg(F.count("*").alias("members")).filter(F.col("members") >= SMALL_GROUP).select("a")
+    met = (
+        pairs.join(large, "a", "left_semi").withColumnRenamed("b", "set_id").join(labels, "set_id", "left")
+        .withColumn("label", F.coalesce("label", "set_id"))
+    )
+    mixed = met.groupBy("a").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high").select("a")
+    return (
+        met.join(mixed, "a", "left_semi").groupBy("set_id", "label").agg(F.sum("shared").alias("total")).join(sizes, "set_id")
+        .filter(F.col("total") >= needed_parts("n_shingles")).select("set_id", "n_shingles", "label")
+    )
+
+
+def rare_word_pairs(words: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets with different labels, none of the similar ones missing.
+
+    ``words`` holds (set_id, n_shingles, label, word), a row for each shingle. In
+    any fixed order of all shingles, similar sets share one among the first fifth
+    (and one more) of each. The order starts with shingles of one label, which
+    join nothing, and goes on from rare to common: edited copies of one text
+    mostly fill their first fifth with edits of their own. What lies before the
+    first common shingle of two sets is not shared, which rules out most other pairs.
+    """
+    seen = words.groupBy("word").agg(F.count("*").alias("holders"), (F.min("label") < F.max("label")).alias("mixed"))
+    order = Window.partitionBy("set_id").orderBy("mixed", "holders", "word")
+    first = staged(
+        words.join(seen, "word").withColumn("place", F.row_number().over(order))
+        .filter(F.col("mixed") & (F.col("place") <= F.floor(F.col("n_shingles") * (100 - percent) / 100) + 1))
+        .withColumn("left", F.col("n_shingles") - F.col("place") + 1).select("word", "set_id", "n_shingles", "label", "left"), "rare_words")
+    return first.alias("one").join(first.alias("other"), F.expr(f"""
+        one.word = other.word and one.label < other.label
+        and {100 + percent} * least(one.left, other.left) >= {percent} * (one.n_shingles + other.n_shingles)""")
+    ).select(F.col("one.set_id").alias("a"), F.col("other.set_id").alias("b")).distinct()
+
+
 def similar_sets(docs: DataFrame, percent: int = 80) -> tuple[DataFrame, DataFrame]:
     """Each document's set (doc_id, set_id, n_shingles) and the smallest linked set_id of every linked set.
 
@@ -172,8 +233,15 @@ def similar_sets(docs: DataFrame, percent: int = 80) -> tuple[DataFrame, DataFra
         .filter(F.coalesce("label_a", "a") != F.coalesce("label_b", "b"))
         .join(best, ["a", "b"], "left_anti")
     )
-    more = staged(linked(apart.select("a", "b")), "set_links")
-    return members, connected(links.unionByName(more))
+    links = links.unionByName(staged(linked(apart.select("a", "b")), "set_links"))
+    labels = connected(links)
+    sizes = members.filter("n_shingles > 0").groupBy("set_id").agg(F.min("n_shingles").alias("n_shingles"))
+    rest = staged(unsettled(pairs, sizes, labels), "unsettled_sets")
+    if rest.isEmpty():
+        return members, labels
+    words = sets.join(rest, "set_id").mapInArrow(word_batches, "set_id long, n_shingles long, label long, word long")
+    last = staged(rare_word_pairs(words, percent), "set_pairs")
+    return members, connected(links.unionByName(staged(linked(last), "set_links")))
 
 
 def connected(links: DataFrame) -> DataFrame:
