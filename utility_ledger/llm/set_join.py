@@ -131,6 +131,15 @@ def word_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([*others, pa.array(words)], names=["set_id", "n_shingles", "label", "word"])
 
 
+def parity_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """256 bits a set, each the parity of the shingles dealt to it; bits that differ never outnumber the shingles that do."""
+    for batch in batches:
+        bits = [np.bincount((mix(np.frombuffer(found.as_buffer(), np.uint64), 11) % np.uint64(256)).astype(np.int64), minlength=256) & 1
+                for found in batch.column("found")]
+        parity = [np.packbits(b.astype(np.uint8)).view(np.int64) for b in bits]
+        yield pa.RecordBatch.from_arrays([batch.column("set_id"), pa.array(parity, pa.list_(pa.int64()))], names=["set_id", "parity"])
+
+
 def verifier(percent: int):
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -172,7 +181,7 @@ def unsettled(pairs: DataFrame, sizes: DataFrame, labels: DataFrame) -> DataFram
     )
 
 
-def rare_word_pairs(words: DataFrame, percent: int) -> DataFrame:
+def rare_word_pairs(words: DataFrame, parities: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of sets with different labels, none of the similar ones missing.
 
     ``words`` holds (set_id, n_shingles, label, word), a row for each shingle. In
@@ -180,17 +189,21 @@ def rare_word_pairs(words: DataFrame, percent: int) -> DataFrame:
     (and one more) of each. The order starts with shingles of one label, which
     join nothing, and goes on from rare to common: edited copies of one text
     mostly fill their first fifth with edits of their own. What lies before the
-    first common shingle of two sets is not shared, which rules out most other pairs.
+    first common shingle of two sets is not shared, and ``parities`` (set_id, parity) bound the number of shingles that
+    differ; both rule out most other pairs.
     """
     seen = words.groupBy("word").agg(F.count("*").alias("holders"), (F.min("label") < F.max("label")).alias("mixed"))
     order = Window.partitionBy("set_id").orderBy("mixed", "holders", "word")
     first = staged(
         words.join(seen, "word").withColumn("place", F.row_number().over(order))
         .filter(F.col("mixed") & (F.col("place") <= F.floor(F.col("n_shingles") * (100 - percent) / 100) + 1))
-        .withColumn("left", F.col("n_shingles") - F.col("place") + 1).select("word", "set_id", "n_shingles", "label", "left"), "rare_words")
+        .withColumn("left", F.col("n_shingles") - F.col("place") + 1).select("word", "set_id", "n_shingles", "label", "left")
+        .join(parities, "set_id"), "rare_words")
+    differing = " + ".join(f"bit_count(one.parity[{k}] ^ other.parity[{k}])" for k in range(4))
     return first.alias("one").join(first.alias("other"), F.expr(f"""
         one.word = other.word and one.label < other.label
-        and {100 + percent} * least(one.left, other.left) >= {percent} * (one.n_shingles + other.n_shingles)""")
+        and {100 + percent} * least(one.left, other.left) >= {percent} * (one.n_shingles + other.n_shingles)
+        and {100 + percent} * ({differing}) <= {100 - percent} * (one.n_shingles + other.n_shingles)""")
     ).select(F.col("one.set_id").alias("a"), F.col("other.set_id").alias("b")).distinct()
 
 
@@ -213,7 +226,7 @@ def similar_sets(docs: DataFrame, percent: int = 80) -> tuple[DataFrame, DataFra
     sets = staged(texts.join(holders, "doc_id").select("set_id", "text").mapInArrow(
         shingle_batches, "set_id long, found binary"), "shingle_sets")
 
-    def linked(candidates: DataFrame) -> DataFrame:
+    def linked(candidates: DataFrame, sets: DataFrame = sets) -> DataFrame:
         for end in ("a", "b"):
             candidates = candidates.join(sets.select(F.col("set_id").alias(end), F.col("found").alias(f"found_{end}")), end)
         return candidates.select("a", "b", "found_a", "found_b").mapInArrow(verifier(percent), "a long, b long")
@@ -239,9 +252,11 @@ def similar_sets(docs: DataFrame, percent: int = 80) -> tuple[DataFrame, DataFra
     rest = staged(unsettled(pairs, sizes, labels), "unsettled_sets")
     if rest.isEmpty():
         return members, labels
-    words = sets.join(rest, "set_id").mapInArrow(word_batches, "set_id long, n_shingles long, label long, word long")
-    last = staged(rare_word_pairs(words, percent), "set_pairs")
-    return members, connected(links.unionByName(staged(linked(last), "set_links")))
+    sets = staged(sets.join(rest, "set_id"), "unsettled_shingles")
+    words = sets.mapInArrow(word_batches, "set_id long, n_shingles long, label long, word long")
+    parities = sets.mapInArrow(parity_batches, "set_id long, parity array<long>")
+    last = staged(rare_word_pairs(words, parities, percent), "set_pairs")
+    return members, connected(links.unionByName(staged(linked(last, sets), "set_links")))
 
 
 def connected(links: DataFrame) -> DataFrame:
