@@ -16,8 +16,13 @@ from utility_ledger.llm.storage import staged, table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality model, learnt from the labels table, scores below its threshold."""
+    """Drop documents that the quality model, learnt from the labels table, scores below its threshold.
+
+    All documents stay if there is no model, as the labelled documents do not carry both labels.
+    """
     model = quality.quality_model(docs, table(spark, sf_dir, "labels"), F.lit(False))
+    if model is None:
+        return docs
     return quality.scored(docs, model).filter(F.col("score") >= quality.THRESHOLD).select("row.*")
 
 

@@ -11,6 +11,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from utility_ledger.llm import chat, language, leaks, license_scan, mixing, neighbours, quality, repeats, set_join, warc
 from utility_ledger.llm.hilbert import hilbert_keys
 from utility_ledger.llm.suffix_order import sort_suffixes
@@ -146,6 +147,13 @@ def test_quality_on_held_out_rows(spark):
     assert quality.fit(frame.filter("quality = 1"), "doc_id") is None
 
 
+@pytest.mark.parametrize("labels", [[], [(0, 1), (1, 1)], [(0, 0)]])
+def test_all_documents_stay_without_both_quality_labels(spark, scratch_dir, labels):
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{scratch_dir}/labels.parquet")
+    docs = documents(spark, [prose(1, 40), prose(2, 40), None])
+    assert sorted(corpus_pipeline.keep_good_quality(spark, docs, scratch_dir).collect()) == sorted(docs.collect())
+
+
 def test_factorisation_equals_sum_over_pairs():
     source = np.random.default_rng(1)
     x, linear, vectors = source.random((3, 6)), source.random(6), source.random((6, 2))
