@@ -170,6 +170,25 @@ def test_leaks_are_found_with_edits(spark):
     assert {(r["doc_id"], r["item_id"]) for r in rows} == {(0, 0), (1, 1), (2, 1), (3, 2)}
 
 
+def edited(text, count, seed):
+    """The text with ``count`` edits, evenly spread if the seed is even."""
+    source, letters = random.Random(seed), list(text)
+    places = [k * len(text) // count for k in range(count)] if seed % 2 == 0 else source.sample(range(len(text)), count)
+    for at in sorted(places, reverse=True):
+        letters[at:at + 1] = source.choice(["", "z", letters[at] + "z"])
+    return "".join(letters)
+
+
+@pytest.mark.parametrize("share", [0.02, 0.05, 0.1])
+def test_edited_copies_of_items_are_found(spark, share):
+    items = [prose(k, 500)[:33 + 3 * k] for k in range(150)]
+    texts = [prose(k + 500, 20) + " " + edited(item, int(len(item) * share) or 1, k) + " " + prose(k + 900, 20) for k, item in enumerate(items)]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    rows = leaks.leaked(documents(spark, texts), bench).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in rows} == {(k, k) for k in range(150)}
+    assert all(abs(r["place"] - len(prose(r["doc_id"] + 500, 20)) - 1) <= 2 * r["distance"] for r in rows)
+
+
 def test_edit_distance_equals_dynamic_programming():
     source = random.Random(3)
     for _ in range(50):

@@ -1,185 +1,241 @@
 """Benchmark items that occur in documents, exactly or with a few edits.
 
-1. Seeds: runs of characters shared with an item tell where in a document the
-   item would have to start.
-2. From each such place, item-sized windows are embedded by CGK random walks: a
-   walk repeats or passes each character by coin tosses that depend on the step and the character
-   only, so that few edits between two texts become few differing places.
-3. Bit-sampling LSH on the embeddings, repeated until the target recall is
-   reached, joins windows with items.
-4. The exact edit distance decides. A match has at most EDITS edits per character
+1. An item that may have k edits is cut into k + 1 pieces, so every occurrence
+   keeps one piece whole. All pieces are looked up at every byte of the documents.
+2. At one of the whole pieces, the next n pieces have at most n edits together,
+   for every n. Each edit spoils one half of a piece at most, so counting the
+   halves that are still near their place rules out most chance hits.
+3. The exact edit distance decides. A match has at most EDITS edits per byte
    of the item.
+
+No step loses an occurrence, whatever its edits and however many items there are.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from utility_ledger.llm.hashing import BREAK, LOWER, mix, prefix_sums, range_hashes
-from utility_ledger.llm.storage import staged, table
+from utility_ledger.llm.hashing import BREAK, LOWER, mix
+from utility_ledger.llm.storage import table
 
 EDITS = 0.1
-#: Length of a seed's grams, and how many in a row must agree on where the item starts.
-GRAM, RUN = 12, 4
-#: Places of the seed table, which bounds what is sent to the tasks however many items there are.
-SLOTS = 1 << 21
-#: Window lengths; an item uses the longest that it fills. Items below the first are too short to tell a leak from chance.
-WINDOWS = (32, 64, 128, 256, 512)
-#: Places sampled for each key, the chance that one agrees between windows with few edits, and the wanted recall.
-SAMPLED, AGREE, RECALL = 8, 0.8, 0.99
-KEYS = math.ceil(math.log(1 - RECALL) / math.log(1 - AGREE**SAMPLED))
-WALK = 3
+#: Items below this many bytes are too short to tell a leak from chance.
+SHORTEST = 32
+#: Bytes of a piece that are looked up, and of its halves.
+GRAM, HALF = 8, 4
+#: Following pieces whose halves are counted.
+AHEAD = 4
+#: Bytes of items that are sent to the tasks at once; more items are searched in several passes.
+LOT = 1 << 24
+#: Bytes of documents that are searched at once, and hits that are examined at once.
+BLOCK, HITS = 1 << 20, 1 << 17
 FOLD = LOWER.copy()
 FOLD[BREAK] = 32
 
 
+class Pieces(NamedTuple):
+    """Items and their pieces; an item's pieces are neighbours, in order."""
+
+    item_id: list[int | None]
+    text: list[bytes]
+    edits: np.ndarray  # allowed for each item
+    first: np.ndarray  # each item's first piece, and one past the last item's last
+    item: np.ndarray  # of each piece
+    place: np.ndarray  # of each piece in its item
+    halves: np.ndarray
+    grams: list[tuple[int, np.ndarray, np.ndarray, np.ndarray]]  # length, which slots are taken, sorted grams and their pieces
+
+
 def folded(text: str | bytes | None) -> np.ndarray:
     """Bytes of a text with A-Z lower-cased and every break as a space."""
     return FOLD[np.frombuffer(text.encode() if isinstance(text, str) else text or b"", np.uint8)]
 
 
-def embedded(windows: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Characters of the CGK embeddings of equally long windows at the sampled places."""
-    count, length = windows.shape
-    padded = np.concatenate([windows, np.zeros((count, 1), np.uint8)], axis=1)
-    coins = np.random.default_rng(length).integers(0, 2, (WALK * length, 256))
-    at, rows = np.zeros(count, np.int64), np.arange(count)
-    out = np.empty((WALK * length, count), np.uint8)
-    for step, coin in enumerate(coins):
-        seen = padded[rows, at]
-        out[step] = seen
-        at = np.minimum(at + coin[seen], length)
-    return out[places].T
-
-
-def window_keys(windows: np.ndarray) -> np.ndarray:
-    """KEYS join keys for each window."""
-    length = windows.shape[1]
-    # the walk passes a character in two steps on average, so later places are mostly padding
-    places = np.random.default_rng(length + 1).integers(0, 2 * length - length // 4, KEYS * SAMPLED)
-    sampled = embedded(windows, places).reshape(len(windows), KEYS, SAMPLED).astype(np.uint64)
-    key = np.broadcast_to(np.arange(KEYS, dtype=np.uint64) + np.uint64(length * 1000), sampled.shape[:2])
-    for k in range(SAMPLED):
-        key = mix(key * np.uint64(257) + sampled[:, :, k])
-    return key.view(np.int64)
-
-
-def gram_slots(codes: np.ndarray) -> np.ndarray:
-    at = np.arange(max(0, len(codes) - GRAM + 1))
-    return (range_hashes(prefix_sums(codes), at, at + GRAM) % np.uint64(SLOTS)).astype(np.int64)
-
-
-def seed_table(items: DataFrame) -> np.ndarray:
-    """For each slot, one more than the place in its item of a gram that falls there; 0 if there is none."""
-    def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for text in batch.column("text").to_pylist():
-                slots = gram_slots(folded(text))
-                yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(np.arange(len(slots)))], names=["slot", "place"])
-
-    rows = items.select("text").mapInArrow(seeds, "slot long, place long").groupBy("slot").agg(F.min("place").alias("place")).toArrow()
-    found = np.zeros(SLOTS, np.int32)
-    found[rows.column("slot").to_numpy()] = rows.column("place").to_numpy() + 1
+def numbers(codes: np.ndarray, size: int) -> np.ndarray:
+    """The ``size`` bytes from each place on as one number, without a copy."""
+    return np.ndarray(len(codes) - size + 1, f"<u{size}", codes, strides=(1,))
+
+
+def slots(grams: np.ndarray, taken: np.ndarray) -> np.ndarray:
+    return (mix(grams) & np.uint64(len(taken) - 1)).astype(np.int64)
+
+
+def pieces(item_id: list[int | None], texts: list[bytes], edits: float) -> Pieces:
+    sizes = np.array([len(t) for t in texts], np.int64)
+    allowed = (sizes * edits).astype(np.int64)
+    counts = np.minimum(allowed + 1, sizes)
+    first = np.r_[0, np.cumsum(counts)]
+    item = np.repeat(np.arange(len(texts)), counts)
+    place = (np.arange(first[-1]) - first[item]) * sizes[item] // counts[item]
+    codes = np.frombuffer(b"".join(texts) + bytes(GRAM), np.uint8)
+    at = (np.cumsum(sizes) - sizes)[item] + place
+    whole, half = numbers(codes, GRAM)[at], numbers(codes, HALF)
+    length = np.minimum(sizes // np.maximum(counts, 1), GRAM)[item]
+    grams = []
+    for size in np.unique(length).tolist():
+        own = np.flatnonzero(length == size)
+        values = whole[own] & np.uint64(256**size - 1)
+        order = np.argsort(values, kind="stable")
+        taken = np.zeros(1 << (16 * len(own)).bit_length(), bool)
+        taken[slots(values, taken)] = True
+        grams.append((size, taken, values[order], own[order]))
+    return Pieces(item_id, texts, allowed, first, item, place, np.stack([half[at], half[at + HALF]], axis=1), grams)
+
+
+def halves_near(codes: np.ndarray, at: np.ndarray, halves: np.ndarray, reach: int) -> np.ndarray:
+    """How many of the two halves of each piece are at most ``reach`` bytes from their place."""
+    half, found = numbers(codes, HALF), np.zeros(len(at), np.int64)
+    near = at[:, None] + np.arange(-reach, reach + 1)
+    for k in range(2):
+        found += (half[np.clip(near + k * HALF, 0, len(half) - 1)] == halves[:, k, None]).any(axis=1)
     return found
 
 
-def item_starts(codes: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """Places of a text where an item would start by RUN seeds in a row or more."""
-    place = seeds[gram_slots(codes)]
-    hits = np.flatnonzero(place)
-    start = hits - place[hits] + 1
-    ahead = RUN - 1
-    agree = (hits[ahead:] == hits[:len(hits) - ahead] + ahead) & (start[ahead:] == start[:len(hits) - ahead]) if len(hits) > ahead else hits[:0]
-    return np.unique(np.maximum(start[:len(agree)][agree.astype(bool)], 0))
-
-
-def edit_distance(item: bytes, text: bytes) -> int:
-    """Least edits that turn the item into some stretch of ``text`` (bit-parallel, one step per character)."""
+def plausible(codes: np.ndarray, at: np.ndarray, piece: np.ndarray, known: Pieces) -> np.ndarray:
+    """Which hits can belong to an occurrence, by the halves of the pieces around them."""
+    item = known.item[piece]
+    last, edits = known.first[item + 1] - 1, known.edits[item]
+    start = at - known.place[piece]
+    alive, intact = np.arange(len(at)), np.zeros(len(at), np.int64)
+    for n in range(1, AHEAD + 1):
+        more = alive[piece[alive] + n <= last[alive]]
+        following = piece[more] + n
+        intact[more] += halves_near(codes, start[more] + known.place[following], known.halves[following], n)
+        alive = alive[(intact[alive] >= n) | (piece[alive] + n > last[alive])]
+    # hits at an item's end have few pieces that follow: there, all pieces before count, with all edits
+    ends = alive[last[alive] - piece[alive] < AHEAD]
+    sure = np.setdiff1d(alive, ends, assume_unique=True)
+    kept = [sure]
+    scale = np.frexp(edits[ends])[1]
+    for alike in np.unique(scale):
+        own = ends[scale == alike]
+        reach = int(edits[own].max())
+        intact[own] += 2
+        for n in range(1, reach + 1):
+            before = own[piece[own] - n >= known.first[item[own]]]
+            earlier = piece[before] - n
+            intact[before] += halves_near(codes, start[before] + known.place[earlier], known.halves[earlier], reach)
+            # at most two halves for each piece that was not looked at yet
+            own = own[intact[own] + 2 * np.maximum(piece[own] - n - known.first[item[own]], 0) >= edits[own] + 2]
+        kept.append(own)
+    return np.sort(np.concatenate(kept))
+
+
+def hits(codes: np.ndarray, known: Pieces) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Items and the places where they would start, by pieces found in ``codes``, which end with GRAM spare bytes."""
+    for low in range(0, len(codes) - GRAM, BLOCK):
+        block = numbers(codes, GRAM)[low:min(low + BLOCK, len(codes) - GRAM)].copy()
+        for size, taken, values, owners in known.grams:
+            grams = block & np.uint64(256**size - 1)
+            at = np.flatnonzero(taken[slots(grams, taken)])
+            opens, closes = (np.searchsorted(values, grams[at], side) for side in ("left", "right"))
+            at, opens, count = at[closes > opens], opens[closes > opens], (closes - opens)[closes > opens]
+            total = np.cumsum(count)
+            cuts = np.unique(np.r_[0, np.searchsorted(total, np.arange(HITS, total[-1] if len(total) else 0, HITS)) + 1, len(at)])
+            for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+                before = total[a:b] - count[a:b]
+                piece = owners[np.repeat(opens[a:b] - before, count[a:b]) + np.arange(before[0], total[b - 1])]
+                place = np.repeat(at[a:b], count[a:b]) + low
+                if size == GRAM:
+                    kept = plausible(codes, place, piece, known)
+                    place, piece = place[kept], piece[kept]
+                yield known.item[piece], place - known.place[piece]
+
+
+def closest(item: bytes, text: bytes) -> tuple[int, int]:
+    """Least edits that turn the item into some stretch of ``text``, and where the first such stretch ends.
+
+    Bit-parallel, one step per character.
+    """
     whole, top = (1 << len(item)) - 1, 1 << (len(item) - 1)
     match: dict[int, int] = {}
     for k, char in enumerate(item):
         match[char] = match.get(char, 0) | 1 << k
     up, down, now = whole, 0, len(item)
-    least = now
-    for char in text:
+    least = now, 0
+    for end, char in enumerate(text, 1):
         equal = match.get(char, 0)
         diagonal = (((equal & up) + up) ^ up) | equal | down
         rise, fall = down | (whole & ~(diagonal | up)), up & diagonal
         now += bool(rise & top) - bool(fall & top)
         rise, fall = rise << 1 & whole, fall << 1 & whole
         up, down = fall | (whole & ~(diagonal | rise)), rise & diagonal
-        least = min(least, now)
+        if now < least[0]:
+            least = now, end
     return least
 
 
+def edit_distance(item: bytes, text: bytes) -> int:
+    return closest(item, text)[0]
+
+
+def occurrences(texts: list[np.ndarray], known: Pieces) -> Iterator[tuple[int, int, int, int]]:
+    """Each text's number with an item's, the place where that item starts and its edits."""
+    codes = np.concatenate([*texts, np.zeros(GRAM, np.uint8)])
+    ends = np.cumsum([len(t) for t in texts])
+    found = [np.unique(np.stack(pair), axis=1) for pair in hits(codes, known)]
+    item, start = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.zeros((2, 0), np.int64)
+    size = np.array([len(t) for t in known.text], np.int64)[item]
+    slack = known.edits[item]
+    # hits whose stretches overlap are examined together
+    opens = np.flatnonzero(np.r_[True, (item[1:] != item[:-1]) | (start[1:] - start[:-1] > (size + 2 * slack)[1:])]) if len(item) else item
+    closes = np.r_[opens[1:], len(item)] - 1 if len(item) else item
+    for k, low, high in zip(item[opens].tolist(), (start - slack)[opens].tolist(), (start + size + slack)[closes].tolist(), strict=True):
+        sought, low, high = known.text[k], max(low, 0), min(high, len(codes) - GRAM)
+        for doc in range(int(np.searchsorted(ends, low, "right")), int(np.searchsorted(ends, high - 1, "right")) + 1):
+            begin = int(ends[doc]) - len(texts[doc])
+            left = max(low, begin)
+            piece = codes[left:min(high, int(ends[doc]))].tobytes()
+            if len(piece) < len(sought) - known.edits[k]:
+                continue
+            exact = piece.find(sought)
+            distance, end = (0, exact + len(sought)) if exact >= 0 else closest(sought, piece)
+            if distance <= known.edits[k]:
+                yield doc, k, max(left + end - len(sought) - begin, 0), distance
+
+
 def leaked(docs: DataFrame, items: DataFrame, edits: float = EDITS) -> DataFrame:
     """Pairs (doc_id, item_id, place, distance) of documents and the benchmark items they contain.
 
     ``place`` is the byte near which the item starts and ``distance`` the number of
     edits; of several occurrences in a document the closest counts, then the first.
     Case and kinds of white space are ignored. Null texts match nothing, and items
-    under 32 bytes are not searched. An item much longer than the documents'
-    windows is found by its beginning and verified in full.
+    under 32 bytes are not searched.
     """
-    items = items.select("item_id", F.col("text").cast("binary").alias("text")).filter(F.length("text") >= WINDOWS[0]).distinct()
-    seeds = docs.sparkSession.sparkContext.broadcast(seed_table(items))
-    longest = int(items.agg(F.max(F.length("text"))).first()[0] or 0)
-
-    # edits before the first seed shift the start
-    slack, width = int(longest * edits) + 1, WINDOWS[-1]
-
-    def embedded_windows(found: list[tuple]) -> pa.RecordBatch:
-        doc_id, place, window, piece = zip(*found, strict=True)
-        codes = np.frombuffer(b"".join(window), np.uint8).reshape(len(found), width)
-        keys = np.concatenate([window_keys(codes[:, :size]) for size in WINDOWS], axis=1)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(doc_id, pa.int64()), pa.array(place, pa.int64()), pa.array(piece, pa.binary()), pa.array(keys.tolist(), pa.list_(pa.int64()))],
-            names=["doc_id", "place", "piece", "keys"])
-
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: list[tuple] = []
-        for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                codes = folded(text)
-                for start in item_starts(codes, seeds.value) if len(codes) >= GRAM + RUN else ():
-                    found.append((doc_id, int(start), codes[start:start + width].tobytes().ljust(width, b"\0"),
-                                  codes[max(0, start - slack):start + longest + slack].tobytes()))
-                    if len(found) == 2000:
-                        yield embedded_windows(found)
-                        found = []
-        if found:
-            yield embedded_windows(found)
-
-    def item_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [folded(text) for text in batch.column("text").to_pylist()]
-            keys = [window_keys(t[None, :max(w for w in WINDOWS if w <= len(t))])[0].tolist() for t in texts]
-            yield pa.RecordBatch.from_arrays([batch.column("item_id"), pa.array([t.tobytes() for t in texts], pa.binary()),
-                                              pa.array(keys, pa.list_(pa.int64()))], names=["item_id", "item", "keys"])
-
-    def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            far = [edit_distance(a, b) for a, b in zip(batch.column("item").to_pylist(), batch.column("piece").to_pylist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "item_id", "place")), pa.array(far, pa.int64()),
-                                              pa.array([len(x) for x in batch.column("item").to_pylist()], pa.int64())],
-                                             names=["doc_id", "item_id", "place", "distance", "size"])
-
+    items = items.select("item_id", F.col("text").cast("binary").alias("text")).filter(F.length("text") >= SHORTEST).distinct()
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    found = staged(texts.mapInArrow(windows, "doc_id long, place long, piece binary, keys array<long>"), "leak_windows")
-    sought = staged(items.mapInArrow(item_keys, "item_id long, item binary, keys array<long>"), "leak_items")
-    near = found.select("doc_id", "place", F.explode("keys").alias("key")).join(
-        sought.select("item_id", F.explode("keys").alias("key")), "key").select("doc_id", "place", "item_id").distinct()
-    pairs = near.join(found.drop("keys").distinct(), ["doc_id", "place"]).join(sought.drop("keys"), "item_id")
-    checked = pairs.select("doc_id", "item_id", "place", "item", "piece").mapInArrow(
-        verified, "doc_id long, item_id long, place long, distance long, size long").filter(F.col("distance") <= F.col("size") * edits)
+    lots = int(items.agg(F.sum(F.length("text"))).first()[0] or 0) // LOT + 1
+
+    def searched(lot: int) -> DataFrame:
+        rows = items.filter(F.pmod(F.xxhash64("text"), F.lit(lots)) == lot).toArrow()
+        known = docs.sparkSession.sparkContext.broadcast(
+            pieces(rows.column("item_id").to_pylist(), [folded(t).tobytes() for t in rows.column("text").to_pylist()], edits))
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                codes = [folded(text) for text in batch.column("text").to_pylist()]
+                part = np.cumsum([len(c) for c in codes]) // BLOCK
+                for own in np.split(np.arange(len(codes)), np.flatnonzero(np.diff(part)) + 1):
+                    found = list(occurrences([codes[k] for k in own], known.value)) if len(own) else []
+                    if found:
+                        doc, item, place, distance = zip(*found, strict=True)
+                        yield pa.RecordBatch.from_arrays([
+                            batch.column("doc_id").take(pa.array(own[list(doc)])), pa.array([known.value.item_id[k] for k in item], pa.int64()),
+                            pa.array(place, pa.int64()), pa.array(distance, pa.int64())], names=["doc_id", "item_id", "place", "distance"])
+
+        return texts.mapInArrow(search, "doc_id long, item_id long, place long, distance long")
+
+    found = searched(0)
+    for lot in range(1, lots):
+        found = found.unionByName(searched(lot))
     best = F.min(F.struct("distance", "place")).alias("best")
-    return checked.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.place", "best.distance")
+    return found.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.place", "best.distance")
 
 
 def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
