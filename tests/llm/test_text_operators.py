@@ -189,6 +189,14 @@ def test_edited_copies_of_items_are_found(spark, share):
     assert all(abs(r["place"] - len(prose(r["doc_id"] + 500, 20)) - 1) <= 2 * r["distance"] for r in rows)
 
 
+def test_edited_copies_are_found_among_many_items(spark):
+    items = [random.Random(k).randbytes(100).hex() for k in range(20_000)]
+    # all edits are in the first half
+    texts = ["".join(c + "z" * (k < 100 and k % 5 == 0) for k, c in enumerate(item)) for item in items[::1000]]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in leaks.leaked(documents(spark, texts), bench).collect()} == {(k, 1000 * k) for k in range(20)}
+
+
 def test_edit_distance_equals_dynamic_programming():
     source = random.Random(3)
     for _ in range(50):
