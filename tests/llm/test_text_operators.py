@@ -137,6 +137,16 @@ def test_languages_and_unknown_texts(spark):
     assert {r["lang_pred"] for r in language.predicted(frame, None).collect()} == {"und"}
 
 
+def test_languages_of_very_long_texts(spark):
+    source, letters = random.Random(6), "abcdefghijklmnopqrstuvwxyzäöüß "
+    weights = {"xx": range(5, 36), "yy": range(35, 4, -1)}
+    rows = [(k, "".join(source.choices(letters, weights[lang], k=1_000_000 if k >= 120 else 1500)), lang) for k, lang in enumerate(["xx", "yy"] * 62)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit(frame.filter("doc_id < 120"), "doc_id")
+    got = language.predicted(frame.filter("doc_id >= 120"), model).select("row.lang", "lang_pred").collect()
+    assert len(got) == 4 and all(r["lang"] == r["lang_pred"] for r in got)
+
+
 def test_quality_on_held_out_rows(spark):
     rows = [(k, prose(k, 40) if k % 2 else prose(k, 40).upper().replace(" ", "!! "), k % 2) for k in range(200)]
     frame = spark.createDataFrame([*rows, (900, None, None), (901, "", None)], "doc_id long, text string, quality int")

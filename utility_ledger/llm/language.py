@@ -3,7 +3,8 @@
 Two texts are alike as far as the same character n-grams occur in them: the
 blended-spectrum presence kernel counts common n-grams of one to MAX_GRAM
 characters over the geometric mean of both texts' counts. Presence is kept in
-BITS hashed places, so whole texts of any length become vectors of one size.
+BITS hashed places, which a long text would fill in any language. So a text is
+read in blocks that together cover all of it, and its vector is their mean.
 
 A few labelled texts serve as Nystroem landmarks. Kernel ridge regression, one
 against the rest for each language, is solved on them once, and a batch of
@@ -28,48 +29,52 @@ BITS = 1 << 13
 #: Labelled texts per language to learn from, and how many of them serve as landmarks.
 SAMPLE, LANDMARKS = 400, 60
 RIDGE = 1e-3
-#: Characters of a text that are read at once.
-BLOCK = 1 << 18
+#: Most characters of a block, few enough to leave most places free.
+BLOCK = 1 << 12
 UNKNOWN = "und"
 
 
-def presence(text: str) -> np.ndarray:
-    """Which of the hashed places hold an n-gram of the lower-cased text."""
+def presence(block: str) -> np.ndarray:
+    """Which of the hashed places hold an n-gram of the lower-cased block."""
     seen = np.zeros(BITS, bool)
-    for start in range(0, len(text), BLOCK):
-        block = text[start:start + BLOCK + MAX_GRAM - 1].lower()
-        codes = np.frombuffer(block.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-        gram = np.zeros(len(codes), np.uint64)
-        for size in range(1, min(MAX_GRAM, len(codes)) + 1):
-            gram = gram[:len(codes) - size + 1] * np.uint64(0x100000001B3) + codes[size - 1:]
-            seen[mix(gram, size) >> np.uint64(64 - 13)] = True
+    codes = np.frombuffer(block.lower().encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    gram = np.zeros(len(codes), np.uint64)
+    for size in range(1, min(MAX_GRAM, len(codes)) + 1):
+        gram = gram[:len(codes) - size + 1] * np.uint64(0x100000001B3) + codes[size - 1:]
+        seen[mix(gram, size) >> np.uint64(64 - 13)] = True
     return seen
 
 
-def unit(seen: np.ndarray) -> np.ndarray:
-    """Rows scaled so that their products are kernel values."""
-    return seen.astype(np.float32) / np.sqrt(np.maximum(seen.sum(axis=1, keepdims=True), 1)).astype(np.float32)
+def vector(text: str) -> np.ndarray:
+    """Mean of the text's equally long blocks, each scaled so that products are kernel values."""
+    blocks = max(1, -(-len(text) // BLOCK))
+    total = np.zeros(BITS, np.float32)
+    for k in range(blocks):
+        seen = presence(text[k * len(text) // blocks:(k + 1) * len(text) // blocks + (MAX_GRAM - 1 if blocks > 1 else 0)])
+        total[seen] += np.float32(1 / np.sqrt(max(np.count_nonzero(seen), 1)))
+    return total / np.float32(blocks)
 
 
-def packed_presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def packed_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        bits = [np.packbits(presence(text)).tobytes() for text in batch.column("text").to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(bits, pa.binary())], names=["lang", "bits"])
+        for part in (batch.slice(k, 256) for k in range(0, len(batch), 256)):
+            packed = [vector(text).astype(np.float16).tobytes() for text in part.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([part.column("lang"), pa.array(packed, pa.binary())], names=["lang", "vector"])
 
 
 def fit(labelled: DataFrame, key: str) -> tuple[list[str], np.ndarray, np.ndarray] | None:
     """Languages, landmark vectors and weights, learnt from rows (key, text, lang); None without any label.
 
-    At most about SAMPLE texts of each language reach the driver, as BITS / 8 bytes each.
+    At most about SAMPLE texts of each language reach the driver, as 2 * BITS bytes each.
     """
     known = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    rows = sample_per_label(known, "lang", key, SAMPLE).select("lang", "text").mapInArrow(packed_presence, "lang string, bits binary").collect()
+    rows = sample_per_label(known, "lang", key, SAMPLE).select("lang", "text").mapInArrow(packed_vectors, "lang string, vector binary").collect()
     if not rows:
         return None
-    rows.sort(key=lambda r: (r["lang"], bytes(r["bits"])))
+    rows.sort(key=lambda r: (r["lang"], bytes(r["vector"])))
     languages = sorted({r["lang"] for r in rows})
     truth = np.array([languages.index(r["lang"]) for r in rows])
-    vectors = unit(np.unpackbits(np.array([np.frombuffer(r["bits"], np.uint8) for r in rows]), axis=1))
+    vectors = np.array([np.frombuffer(r["vector"], np.float16) for r in rows]).astype(np.float32)
     chosen = np.concatenate([(own := np.flatnonzero(truth == k))[np.linspace(0, len(own) - 1, min(LANDMARKS, len(own))).astype(int)]
                              for k in range(len(languages))])
     landmarks = vectors[chosen]
@@ -98,7 +103,7 @@ def predicted(docs: DataFrame, model: tuple[list[str], np.ndarray, np.ndarray] |
                 if model and len(lettered):
                     languages, landmarks, weights = model
                     texts = part.column("text").take(pa.array(lettered)).to_pylist()
-                    values = unit(np.array([presence(text) for text in texts])) @ landmarks.T @ weights
+                    values = np.array([vector(text) for text in texts]) @ landmarks.T @ weights
                     best = values.argmax(axis=1)
                     scores[lettered] = np.clip(values[np.arange(len(best)), best], 0, 1)
                     for at, k in zip(lettered, best, strict=True):
