@@ -7,6 +7,7 @@ import hashlib
 import itertools
 import random
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -291,6 +292,20 @@ def test_licenses_match_in_any_spelling(spark):
     assert got == {0: "MIT", 1: "MIT", 2: "MIT", 3: None, 4: None, 5: None, 6: None}
 
 
+def test_licenses_match_however_their_lines_are_wrapped(spark):
+    known = license_scan.known_licenses(spark)
+    statement = re.compile(r"(?im)^\W*copyright (?:\(c\)|[<\[{\d]).*$|^\W*all rights reserved\W*$")
+    texts, names = [], []
+    for row in known.collect():
+        alone = statement.sub(lambda line: f"\n\n{line[0]}\n\n", row["text"])
+        for width in (9, 30, 60, 79, 100):
+            parts = [part if statement.match(part) else textwrap.fill(part, width, break_long_words=False) for part in re.split(r"\n\s*\n", alone)]
+            texts.append("\n\n".join(parts))
+            names.append(row["license_id"])
+    got = {r["doc_id"]: r["license_id"] for r in license_scan.scanned(documents(spark, texts), known).collect()}
+    assert [got[k] for k in range(len(texts))] == names
+
+
 @pytest.mark.parametrize("operator", [
     set_join.components, repeats.without_repeats, mixing.mixed, lambda d: language.predicted(d, language.fit(d, "doc_id")),
     lambda d: quality.scored(d, None), lambda d: leaks.leaked(d, d.selectExpr("doc_id item_id", "text")), lambda d: chat.formatted(

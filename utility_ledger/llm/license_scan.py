@@ -24,7 +24,12 @@ SPELLINGS = {
     "organise": "organize", "practise": "practice", "programme": "program", "realise": "realize", "recognise": "recognize",
     "signalling": "signaling", "sublicence": "sublicense", "utilisation": "utilization", "whilst": "while", "wilful": "willful",
 }
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n(©]*(copyright\b|\(c\)|©).*$|^\W*all rights reserved\W*$"
+#: What follows "copyright" where a licence's own sentence goes on, at the start of a line by chance.
+PROSE = (r"(?:also|and|are|disclaimers?|doctrines|holders?|if|in|interests?|is|laws?|licen[sc]es?|like|lines?|notices?|of|on|or|owners?|ownership"
+         r"|patent|permission|resulting|statements?|to|treaty|the (?:software|library|program))\b")
+#: A line with a year and a holder, or with places for them. The sample notices inside sentences of the GPL and the MPL stay.
+COPYRIGHT_LINE = (r"(?m)^(?<!69,\n)(?<!\bare\n)[^\p{L}\p{N}\n(©]*(?:copyright\b[^\p{L}\p{N}\n.;]*+(?!" + PROSE + r")[\p{L}\p{N}]|\(c\)(?=.*(?:\d{4}|[<\[]|copyright))|©).*$"
+                  r"|^\W*all rights reserved\W*$")
 
 
 def canonical(text: Column) -> Column:
