@@ -306,6 +306,16 @@ def test_licenses_match_however_their_lines_are_wrapped(spark):
     assert [got[k] for k in range(len(texts))] == names
 
 
+def test_common_licenses_match_with_other_titles_or_none(spark):
+    known = license_scan.known_licenses(spark)
+    files = {r["license_id"]: r["text"] for r in known.collect()}
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"} <= set(files)
+    body = files["MIT"].removeprefix("MIT License")
+    texts = [body, "The MIT License (MIT)" + body, "The MIT License" + body, "BSD 3-Clause License\n\n" + files["BSD-3-Clause"], files["Apache-2.0"]]
+    got = {r["doc_id"]: r["license_id"] for r in license_scan.scanned(documents(spark, texts), known).collect()}
+    assert got == {0: "MIT", 1: "MIT", 2: "MIT", 3: "BSD-3-Clause", 4: "Apache-2.0"}
+
+
 @pytest.mark.parametrize("operator", [
     set_join.components, repeats.without_repeats, mixing.mixed, lambda d: language.predicted(d, language.fit(d, "doc_id")),
     lambda d: quality.scored(d, None), lambda d: leaks.leaked(d, d.selectExpr("doc_id item_id", "text")), lambda d: chat.formatted(

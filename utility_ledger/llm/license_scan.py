@@ -1,8 +1,8 @@
 """Find texts that are a known licence, word for word.
 
 Texts are brought into one canonical form, as licence matching guidelines ask:
-no difference in case, punctuation, white space, copyright lines, or spellings
-that mean the same. A digest of the whole canonical text is then looked up among
+no difference in case, punctuation, white space, copyright lines, title, or
+spellings that mean the same. A digest of the whole canonical text is then looked up among
 those of the known licences.
 """
 
@@ -31,14 +31,20 @@ PROSE = (r"(?:also|and|are|disclaimers?|doctrines|holders?|if|in|interests?|is|l
 COPYRIGHT_LINE = (r"(?m)^(?<!69,\n)(?<!\bare\n)[^\p{L}\p{N}\n(©]*(?:copyright\b[^\p{L}\p{N}\n.;]*+(?!" + PROSE + r")[\p{L}\p{N}]|\(c\)(?=.*(?:\d{4}|[<\[]|copyright))|©).*$"
                   r"|^\W*all rights reserved\W*$")
 
+#: Titles, which a licence may have in another form or lack.
+TITLE = (r"^(?:the )?(?:(?:mit|isc|zlib|zlib libpng|bsd|(?:new|modified|revised|simplified) bsd|bsd [23] clause(?: new| revised| simplified)*) license"
+         r"(?: mit| isc| zlib| expat)?|gnu (?:lesser |library )?general public license version [0-9 ]+ [a-z]+ [0-9]{4}"
+         r"|apache license version 2 0 january 2004(?: https? www apache org licenses)?|mozilla public license version [0-9] [0-9]) ")
+
 
 def canonical(text: Column) -> Column:
-    """The text's words in lower case with one space between, copyright lines left out; null stays null."""
+    """The text's words in lower case with one space between, copyright lines and a title left out; null stays null."""
     words = F.trim(F.regexp_replace(F.regexp_replace(F.lower(text), COPYRIGHT_LINE, " "), r"[^\p{L}\p{N}]+", " "))
     spellings = F.create_map(*[F.lit(x) for pair in SPELLINGS.items() for x in pair])
     # only texts with such a word need the word by word replacement
     varied = words.rlike(r"\b(" + "|".join(SPELLINGS) + r")\b")
-    return F.when(varied, F.array_join(F.transform(F.split(words, " "), lambda w: F.coalesce(spellings[w], w)), " ")).otherwise(words)
+    spelt = F.when(varied, F.array_join(F.transform(F.split(words, " "), lambda w: F.coalesce(spellings[w], w)), " ")).otherwise(words)
+    return F.regexp_replace(spelt, TITLE, "")
 
 
 def known_licenses(spark: SparkSession, folder: Path = Path(__file__).parent / "licenses") -> DataFrame:
