@@ -71,10 +71,10 @@ def raw_scores(x: np.ndarray, bias: float, linear: np.ndarray, vectors: np.ndarr
 
 
 def fit(labelled: DataFrame, key: str, passes: int = 12, steps: int = 400, batch: int = 128) -> tuple[float, np.ndarray, np.ndarray] | None:
-    """Weights learnt from rows (key, text, quality); None unless both labels occur.
+    """Weights learnt from all rows (key, text, quality), a bounded sample; None unless both labels occur.
 
-    About SAMPLE texts of each label reach the driver, as sparse features. They are
-    read ``passes`` times, or more often if that makes fewer than ``steps`` steps.
+    The texts reach the driver as sparse features. They are read ``passes`` times,
+    or more often if that makes fewer than ``steps`` steps.
     """
     def sparse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
@@ -83,8 +83,7 @@ def fit(labelled: DataFrame, key: str, passes: int = 12, steps: int = 400, batch
                 part.column("key"), part.column("quality"), pa.array([a.tolist() for a, _ in found], pa.list_(pa.int32())),
                 pa.array([v.tolist() for _, v in found], pa.list_(pa.float32()))], names=["key", "quality", "at", "value"])
 
-    known = labelled.filter(F.col("quality").isin(0, 1))
-    rows = sample_per_label(known, "quality", key, SAMPLE).select(
+    rows = labelled.filter(F.col("quality").isin(0, 1)).select(
         F.xxhash64(key).alias("key"), F.col("quality").cast("int").alias("quality"), F.col("text").cast("binary").alias("text"),
     ).mapInArrow(sparse, "key long, quality int, at array<int>, value array<float>").toArrow().sort_by("key")
     truth = rows.column("quality").to_numpy()
@@ -134,9 +133,14 @@ def scored(docs: DataFrame, model: tuple[float, np.ndarray, np.ndarray] | None)
 
 
 def quality_model(docs: DataFrame, labels: DataFrame, held_out: Column):
-    """A model from the labelled rows of ``docs`` that are not held out."""
-    marked = labels.filter("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    return fit(docs.filter(~held_out).select("doc_id", "text").join(marked, "doc_id"), "doc_id")
+    """A model from about SAMPLE rows of ``docs`` per label that are not held out.
+
+    They are chosen by id before any text is read, so their number bounds what is broadcast.
+    """
+    marked = labels.filter(F.col("quality").isin(0, 1) & ~held_out).groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    present = marked.join(docs.select("doc_id"), "doc_id", "left_semi")
+    chosen = sample_per_label(present, "quality", "doc_id", SAMPLE)
+    return fit(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "doc_id")
 
 
 def held_out_fold(doc_id: str = "doc_id", folds: int = 4, fold: int = 2) -> Column:
