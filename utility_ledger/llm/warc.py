@@ -139,9 +139,12 @@ def write_archives(pages: DataFrame, path: str) -> None:
     Of pages with equal payloads, the one with the smallest page_id is written in
     full and the others refer to it. A null html is an empty payload. A page
     without an id can refer to another but is never referred to.
+
+    Copies are found by checksum, without their payloads, which are shuffled once.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit("").cast("binary"))
-    rows = pages.select("page_id", "url", payload.alias("payload")).withColumn("sum", F.sha1("payload"))
+    rows = pages.select("page_id", "url", payload.alias("payload")).withColumn("sum", F.sha1("payload")).withColumn(
+        "key", F.concat_ws(" ", "sum", F.col("page_id").cast("string")))
     firsts = rows.filter(F.length("payload") >= LEAST_REVISIT).groupBy("sum").agg(
         F.min("page_id").alias("first"), F.count("*").alias("copies")).filter("copies > 1").drop("copies")
     total = rows.agg(F.sum(F.length("payload"))).first()[0] or 0
@@ -160,8 +163,8 @@ def write_archives(pages: DataFrame, path: str) -> None:
                 found.append(coder.compress(record(row["page_id"], row["url"], row["payload"], first)))
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], names=["frame"])
 
-    linked = rows.join(firsts, "sum", "left").select("page_id", "url", "payload", "first")
-    dealt = linked.repartition(max(1, -(-total // ARCHIVE_BYTES)))
+    links = rows.select("key", "sum").join(firsts, "sum").select("key", "first").distinct()
+    dealt = rows.drop("sum").repartition(max(1, -(-total // ARCHIVE_BYTES)), "key").join(links, "key", "left").select("page_id", "url", "payload", "first")
     dealt.mapInArrow(archived, "frame binary").select(F.col("frame").cast("string").alias("value")).write.option("lineSep", SEPARATOR).text(path)
 
 
