@@ -41,7 +41,17 @@ def _is_type(v: Column, name: str) -> Column:
 
 
 def decode(messages: DataFrame) -> DataFrame:
-    """One row per distinct message_id with every request field decoded.
+    """One row per distinct message_id with every request field decoded, as :func:`decode_each` does.
+
+    Copies of a message are whole-row copies, so their decoded rows are equal too:
+    a plain distinct collapses them with a hash aggregate (dropDuplicates on one
+    key would keep first() of string and array columns, which plans a sort).
+    """
+    return decode_each(messages).distinct()
+
+
+def decode_each(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per message, copies included, with every request field decoded and the ``keep`` columns unchanged.
 
     Columns: message_id, kind, ts, answerable, reason (why it cannot be answered),
     queue_name, apartment_id, apart_id, has_date_up, date_up, has_date_down,
@@ -54,19 +64,22 @@ def decode(messages: DataFrame) -> DataFrame:
 
     A repeated key counts with its last value, which the session has to allow. The
     parser stops after the first value, so the body is parsed inside a list that
-    ends with a mark: anything behind the object moves or hides the mark.
+    ends with the body's own hash: anything behind the object moves or hides this
+    mark, and no body can hold it.
     """
     messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    mark = F.xxhash64("body")
     listed = messages.select(
-        "message_id", "kind", "ts", "body", F.try_parse_json(F.concat(F.lit("["), "body", F.lit(",0]"))).alias("_list"))
-    alone = F.try_variant_get("_list", "$[1]", "int").eqNullSafe(0) & F.variant_get("_list", "$[2]", "variant").isNull()
+        "message_id", "kind", "ts", *keep, "body", mark.alias("_mark"),
+        F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), mark.cast("string"), F.lit("]"))).alias("_list"))
+    alone = F.try_variant_get("_list", "$[1]", "long").eqNullSafe(F.col("_mark")) & F.variant_get("_list", "$[2]", "variant").isNull()
     parsed = listed.select(
-        "message_id", "kind", "ts",
+        "message_id", "kind", "ts", *keep,
         F.when(alone, _get(F.col("_list"), "$[0]")).alias("v"),
         F.col("body").rlike(r"^\s*\{").alias("_brace"),
     )
     fields = parsed.select(
-        "message_id", "kind", "ts",
+        "message_id", "kind", "ts", *keep,
         (F.col("v").isNotNull() & F.col("_brace")).alias("_object"),
         _get(F.col("v"), "$.request_body").alias("_rb"),
         _get(F.col("v"), "$.request_body.queue_name").alias("_qn"),
@@ -106,8 +119,8 @@ def decode(messages: DataFrame) -> DataFrame:
         return e["n"] | e["t"].rlike(INTEGER_TYPES) | ((e["t"] == "STRING") & e["s"].rlike(DIGITS))
 
     bills_is_list = F.col("_elements").isNotNull()
-    decoded = typed.select(
-        "message_id", "kind", "ts",
+    return typed.select(
+        "message_id", "kind", "ts", *keep,
         (readable & has_queue).alias("answerable"),
         F.when(~F.col("_object"), "not_json").when(~readable, "no_request_body").when(~has_queue, "no_queue_name")
         .alias("reason"),
@@ -123,10 +136,6 @@ def decode(messages: DataFrame) -> DataFrame:
         bills_is_list.alias("bills_is_list"),
         (bills_is_list & F.coalesce(F.forall("_elements", element_valid), F.lit(False))).alias("bills_valid"),
     ).withColumn("apart_id", digits_to_bigint(F.col("apartment_id"), trim=True))
-    # Copies of a message are whole-row copies, so their decoded rows are equal too:
-    # a plain distinct collapses them with a hash aggregate (dropDuplicates on one
-    # key would keep first() of string and array columns, which plans a sort).
-    return decoded.distinct()
 
 
 DECODED_COLUMNS = [

@@ -52,6 +52,11 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(root) if status.isDirectory())
 
 
+def make_dir(spark: SparkSession, path: str) -> None:
+    fs, hadoop_path = _filesystem(spark, path)
+    fs.mkdirs(hadoop_path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, root = _filesystem(spark, path)
     return bool(fs.exists(root))
