@@ -13,7 +13,7 @@ from utility_ledger.operators.ordering import numbered
 from utility_ledger.plans import ingest
 from utility_ledger.plans import quality as quality_jobs
 from utility_ledger.sources.tables import read_ledger
-from utility_ledger.streaming.requests import SETTLED, _earlier
+from utility_ledger.streaming.requests import _unanswered
 
 TS = dt.datetime(2024, 12, 1)
 # Bodies made up for this test.
@@ -24,6 +24,7 @@ BODIES = {
     "huge number": (OBJECT % ("99999999999999999999", "5"), None, True, 5),
     "fraction": (OBJECT % ("1.5", "5"), None, False, 5),
     "line break": (OBJECT % ('"5\\n"', "5"), None, False, 5),
+    "text that imitates the end": (OBJECT % ("1", "5") + ",0] junk", "not_json", False, None),
     "trailing text": (OBJECT % ("1", "5") + " junk", "not_json", False, None),
     "two objects": (OBJECT % ("1", "5") + OBJECT % ("1", "5"), "not_json", False, None),
     "two in a row": (OBJECT % ("1", "5") + "," + OBJECT % ("1", "5"), "not_json", False, None),
@@ -87,8 +88,10 @@ def test_clean_ledger_reports_every_rule(spark, monkeypatch):
 
 
 def test_half_written_first_batch_reads_as_empty(spark, scratch_dir):
-    spark.range(1).write.parquet(f"{scratch_dir}/out/batch_id=0/_temporary/0")
-    assert _earlier(spark, f"{scratch_dir}/out", 1, SETTLED).count() == 0
+    spark.range(1).write.parquet(f"{scratch_dir}/answered/day=2024-12-01/batch_id=0/_temporary/0")
+    asked = spark.createDataFrame([("a", TS)], "message_id string, ts timestamp")
+    assert _unanswered(asked, f"{scratch_dir}/answered", 1).count() == 1
+    assert _unanswered(asked, f"{scratch_dir}/answered", 2).count() == 0
 
 
 def test_long_unpaid_bills_are_late(spark):

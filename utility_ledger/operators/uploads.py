@@ -79,14 +79,16 @@ def assign_ids(lines: DataFrame, bills: DataFrame) -> DataFrame:
 
 
 def validate(coerced: DataFrame, bills: DataFrame, utilities: DataFrame, apartments: DataFrame,
-             given: DataFrame | None = None) -> DataFrame:
+             given: DataFrame | None = None, used: DataFrame | None = None) -> DataFrame:
     """Status per line: accepted with a new id, or rejected with its first failing reason.
 
     Existing natural keys are found with a semi join of the bills table against
     the (small) set of keys the upload names, so the bills table is filtered in
     its scan instead of being shuffled. Among lines that name the same new key,
     the first by (batch_file, line_no) is accepted. ``given`` (batch_file, line_no,
-    id) lists ids that lines got in an earlier load; those lines keep them.
+    id) lists ids that lines got in an earlier load; those lines keep them while they
+    are accepted. ``used`` (id) lists all ids that loads ever gave, so that none is
+    given twice.
     """
     known_util = utilities.select(F.col("id").alias("util_id"), F.lit(True).alias("_util_ok"))
     known_apart = apartments.select(F.col("id").alias("apart_id"), F.lit(True).alias("_apart_ok"))
@@ -107,11 +109,11 @@ def validate(coerced: DataFrame, bills: DataFrame, utilities: DataFrame, apartme
         .select(F.col("_first.batch_file").alias("batch_file"), F.col("_first.line_no").alias("line_no"),
                 F.lit(True).alias("_accepted"))
     )
+    taken_ids = bills.select("id") if used is None else bills.select("id").unionByName(used.select("id"))
     if given is None:
-        accepted_ids = assign_ids(firsts, bills)
+        accepted_ids = assign_ids(firsts, taken_ids)
     else:
-        numbered_lines = assign_ids(firsts.join(given, LINE_KEY, "left_anti"), bills.select("id").unionByName(given.select("id")))
-        accepted_ids = numbered_lines.unionByName(given.select(*LINE_KEY, "id"))
+        accepted_ids = assign_ids(firsts.join(given, LINE_KEY, "left_anti"), taken_ids).unionByName(given.select(*LINE_KEY, "id"))
     judged = (
         checked.join(firsts, LINE_KEY, "left")
         .join(accepted_ids, LINE_KEY, "left")
@@ -121,6 +123,6 @@ def validate(coerced: DataFrame, bills: DataFrame, utilities: DataFrame, apartme
         *LINE_KEY,
         F.when(F.col("reason").isNull(), "accepted").otherwise("rejected").alias("status"),
         "reason",
-        F.col("id").alias("new_id"),
+        F.when(F.col("reason").isNull(), F.col("id")).alias("new_id"),
         "util_id", "apart_id", "pay_period", "value", "pay_date",
     )

@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from utility_ledger.operators import billing, history, payments, requests
+from utility_ledger.operators.accounts import document_json
 from utility_ledger.operators.ordering import numbered
-from utility_ledger.sources.store import VersionedTable, list_dirs, new_run_dir, path_exists, qualified, workspace
-from utility_ledger.sources.tables import Ledger, read_ledger, read_messages
+from utility_ledger.sources.schemas import LEDGER_TABLES
+from utility_ledger.sources.store import VersionedTable, fingerprint, list_dirs, new_run_dir, path_exists, qualified, workspace
+from utility_ledger.sources.tables import Ledger, read_ledger, read_messages, table_path
 
 
 def store_dir(spark: SparkSession, tables_dir: str) -> str:
@@ -291,19 +293,25 @@ def _error(reason: F.Column) -> F.Column:
 def _debt_payload() -> F.Column:
     """The debt document for 200, else an error object naming the reason."""
     return (
-        F.when(F.col("status_code") == 200, F.to_json(F.struct(F.col("bills").alias("bills"))))
+        F.when(F.col("status_code") == 200, document_json(F.col("bills")))
         .when(F.col("status_code") == 400, _error(F.lit("bad_apartment_id")))
         .otherwise(_error(F.lit("no_snapshot")))
     )
 
 
+def served_dir(spark: SparkSession, tables_dir: str) -> str:
+    """Where the replies to this queue from this ledger go; tables that changed since get a new folder."""
+    tables = [table_path(tables_dir, name) for name in (*LEDGER_TABLES, "queue_messages")]
+    return f"{store_dir(spark, tables_dir)}/served/{fingerprint(spark, tables)}"
+
+
 def serve_queue(spark: SparkSession, tables_dir: str) -> str:
     """Apply payments, rebuild snapshot and bounds from the settled ledger, answer everything.
 
     Returns the folder of the run; its ``responses`` are sorted by queue_name.
     """
     decoded = decoded_queue(spark, tables_dir)
-    run = f"{store_dir(spark, tables_dir)}/served/{new_run_dir(spark, 'serve_queue').rsplit('/', 1)[1]}"
+    run = f"{served_dir(spark, tables_dir)}/{new_run_dir(spark, 'serve_queue').rsplit('/', 1)[1]}"
     quarantine(decoded, run, requests.REQUEST_KINDS)
     ledger = read_ledger(spark, tables_dir)
     _, settled_bills = settle_ledger(spark, tables_dir, ledger, decoded, run)
@@ -357,8 +365,8 @@ def busiest_queue(responses: DataFrame) -> DataFrame:
 
 
 def finished_run(spark: SparkSession, tables_dir: str) -> str:
-    """The newest run that has written all its responses; serves the queue if there is none."""
-    served = f"{store_dir(spark, tables_dir)}/served"
+    """The newest run over the same tables that has written all its responses; serves the queue if there is none."""
+    served = served_dir(spark, tables_dir)
     done = [f"{served}/{run}" for run in list_dirs(spark, served) if path_exists(spark, f"{served}/{run}/responses/_SUCCESS")]
     return done[-1] if done else serve_queue(spark, tables_dir)
 

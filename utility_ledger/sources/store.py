@@ -5,14 +5,20 @@ A :class:`VersionedTable` never overwrites in place: each publish writes a whole
 new version into a staging folder and then renames it to the next version name,
 which is a single atomic step on HDFS and local file systems. Readers open the
 newest version, so they see the old or the new table and never a partial one.
+
+Versions that a process published itself are removed some time after newer ones
+took their place, so a service that publishes again and again needs a bounded
+amount of disk. Versions of other processes are never touched.
 """
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -62,12 +68,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(root))
 
 
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short text that changes with the names, sizes or times of the files below ``paths``."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    sums = files.select(F.xxhash64("path", "length", "modificationTime").alias("h")).agg(F.count("h"), F.bit_xor("h"), F.bit_xor(F.xxhash64("h"))).first()
+    return hashlib.sha1(repr(tuple(sums)).encode()).hexdigest()[:12]
+
+
 class VersionedTable:
-    """A Parquet table replaced atomically by publishing whole new versions."""
+    """A Parquet table replaced atomically by publishing whole new versions.
 
-    def __init__(self, spark: SparkSession, root: str):
+    A reader can rely on its version for ``hold`` seconds after a newer one is published.
+    """
+
+    #: Versions that this process published, and since when a newer one has replaced them.
+    _own: dict[str, float | None] = {}
+
+    def __init__(self, spark: SparkSession, root: str, hold: float = 24 * 3600):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.hold = hold
 
     def latest(self) -> str | None:
         versions = [d for d in list_dirs(self.spark, self.root) if d.startswith("v")]
@@ -91,8 +111,22 @@ class VersionedTable:
         dst = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
         if not fs.rename(src, dst):
             raise RuntimeError(f"could not publish {staging} as {target}")
+        self._own[target] = None
+        self._retire(target)
         return target
 
+    def _retire(self, newest: str) -> None:
+        """Remove own versions of this table that were replaced more than ``hold`` seconds ago."""
+        now = time.monotonic()
+        for path in [p for p in self._own if p.rsplit("/", 1)[0] == self.root and p != newest]:
+            replaced = self._own[path]
+            if replaced is None:
+                self._own[path] = replaced = now
+            if now - replaced >= self.hold:
+                fs, old = _filesystem(self.spark, path)
+                fs.delete(old, True)
+                del self._own[path]
+
     def read(self, schema: T.StructType | None = None) -> DataFrame:
         path = self.latest()
         if path is None:
