@@ -17,8 +17,11 @@ a doc_id are packed as documents of their own.
 from __future__ import annotations
 
 import os
+import re
+import struct
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,26 +35,64 @@ from utility_ledger.llm.storage import staged, table
 CAPACITY, SEPARATOR = 2048, 0
 #: Characters of a text tokenised at a time.
 WINDOW = 1 << 20
-#: Words whose tokens a task remembers, and longer words that it tokenises anew each time.
-REMEMBERED, LONG_WORD = 500_000, 100
+#: Words whose tokens a Python worker remembers, longer words that it tokenises anew each time, and words tokenised together.
+REMEMBERED, LONG_WORD, TOGETHER = 600_000, 100, 2000
+#: Between a Latin letter and an ASCII mark or digit, where tokens always end. Not at ' as in "don't", nor at the marks of special tokens.
+#: İ is left out: its lower case ends in a mark.
+LETTER, MARK = r"[A-Za-zÀ-ÖØ-öø-įı-ɏ]", r"[!-&(-;=?@\[-`{}~]"
+BOUNDARY = re.compile(rf"(?<={LETTER})(?={MARK})|(?<={MARK})(?={LETTER})")
+#: What byte-level vocabularies write for each byte: itself if it prints in Latin-1, else the next free character from 256 on.
+PRINTED = {b for b in range(256) if 33 <= b <= 126 or b >= 161 and b != 173}
+BYTES = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in PRINTED)}
 #: A way to fill a sequence, as (length, how often) in order, and how many sequences are filled like that.
 Filling = tuple[tuple[tuple[int, int], ...], int]
 
 
 class WordTokens:
-    """Tokens of whole texts as little-endian 32-bit ids, for tokenizers that drop white space.
+    """Tokens of whole texts as little-endian 32-bit ids, for tokenizers that drop white space and case.
 
-    Such a tokenizer reads each word by itself, so the tokens of a word are worked out once.
+    Such a tokenizer reads each word by itself, so the tokens of a word are worked
+    out once, and those of its parts once for all words with them.
     """
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-        if self.encode(["a b\nc"]) != [b"".join(self.encode(["a", "b", "c"]))]:
-            raise ValueError(f"{path} has tokens for white space, so words cannot be read one by one")
-
-    def encode(self, words: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+        self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+        if self.encode(["A b\nwörds.d"]) != [b"".join([*map(self.plain, ["a", "b", "wörds"]), *self.encode([".", "d"])])]:
+            raise ValueError(f"{path} has tokens for white space or capitals, so words cannot be read one by one")
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        return [struct.pack(f"<{len(e.ids)}I", *e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def plain(self, letters: str) -> bytes:
+        """Tokens of lower-case Latin letters, which need no normalising and no splitting."""
+        ids = [t.id for t in self.tokenizer.model.tokenize(letters.encode().decode("latin-1").translate(BYTES))]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def learn(self, words: set[str]) -> None:
+        split, other = {}, set()
+        for word in words:
+            split[word] = parts = BOUNDARY.split(word)
+            for k, part in enumerate(parts):
+                if part.isalpha() and max(part) < "\u0250" and (lower := part.lower()).isalpha():
+                    parts[k] = lower
+                    if lower not in self.parts:
+                        self.parts[lower] = self.plain(lower)
+                elif part not in self.parts:
+                    other.add(part)
+        new = list(other)
+        for k in range(0, len(new), TOGETHER):
+            self.parts.update(zip(new[k:k + TOGETHER], self.encode(new[k:k + TOGETHER]), strict=True))
+        self.words.update((w, b"".join(map(self.parts.__getitem__, parts))) for w, parts in split.items())
+
+    def forget(self) -> None:
+        for known in (self.words, self.parts):
+            if len(known) > REMEMBERED:
+                known.clear()
+            for word in [w for w in known if len(w) > LONG_WORD]:
+                del known[word]
 
     def of(self, text: str) -> bytes:
         found, at = [], 0
@@ -59,19 +100,21 @@ class WordTokens:
             end = text.find(" ", at + WINDOW)
             end = len(text) if end < 0 else end
             words = text[at:end].replace("\n", " ").split(" ")
-            new = list({w for w in words if w not in self.known})
-            if len(self.known) + len(new) > REMEMBERED:
-                self.known.clear()
-                new = list(set(words))
-            self.known.update(zip(new, self.encode(new), strict=True))
-            found += map(self.known.__getitem__, words)
-            for word in new:
-                if len(word) > LONG_WORD:
-                    del self.known[word]
+            new = set(words).difference(self.words)
+            self.learn(new)
+            found += map(self.words.__getitem__, words)
+            if len(self.parts) > REMEMBERED or len(self.words) > REMEMBERED or any(len(w) > LONG_WORD for w in new):
+                self.forget()
             at = end
         return b"".join(found)
 
 
+@lru_cache(maxsize=1)
+def word_tokens(path: str) -> WordTokens:
+    """One instance for all tasks of a Python worker."""
+    return WordTokens(path)
+
+
 def pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
     """Rows (doc_id, piece, start, length, ids, part, nth): the documents' tokens in pieces of at most ``capacity``.
 
@@ -80,7 +123,7 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFra
     end = np.array([SEPARATOR], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, seen, part = WordTokens(tokenizer), Counter(), TaskContext.get().partitionId()
+        tokens, seen, part = word_tokens(tokenizer), Counter(), TaskContext.get().partitionId()
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
