@@ -25,8 +25,8 @@ from utility_ledger.sources.store import new_run_dir
 DICTIONARY, EMPTY = 0x184D2A5D, 0x184D2A50
 #: As text, because Spark's text writer puts it after every row.
 SEPARATOR = struct.pack("<II", EMPTY, 0).decode("ascii")
-#: Payload bytes of an archive, and the pages that its dictionary is trained on.
-ARCHIVE_BYTES, SAMPLE, DICTIONARY_BYTES = 64 << 20, 400, 64 << 10
+#: Pages that the dictionary is trained on, and its size.
+SAMPLE, DICTIONARY_BYTES = 400, 64 << 10
 #: Smaller payloads are always written in full.
 LEAST_REVISIT = 0
 RECORD = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string, payload binary"
@@ -134,20 +134,20 @@ def trained_dictionary(payloads: list[bytes]) -> bytes:
 
 
 def write_archives(pages: DataFrame, path: str) -> None:
-    """Write (page_id, url, html) as archives of about ARCHIVE_BYTES of payload each.
+    """Write (page_id, url, html) as archives, one for each partition.
 
     Of pages with equal payloads, the one with the smallest page_id is written in
     full and the others refer to it. A null html is an empty payload. A page
     without an id can refer to another but is never referred to.
 
-    Copies are found by checksum, without their payloads, which are shuffled once.
+    Copies are found by checksum, without their payloads, which are shuffled once at
+    most, into partitions of the size that adaptive execution aims at.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit("").cast("binary"))
     rows = pages.select("page_id", "url", payload.alias("payload")).withColumn("sum", F.sha1("payload")).withColumn(
         "key", F.concat_ws(" ", "sum", F.col("page_id").cast("string")))
     firsts = rows.filter(F.length("payload") >= LEAST_REVISIT).groupBy("sum").agg(
         F.min("page_id").alias("first"), F.count("*").alias("copies")).filter("copies > 1").drop("copies")
-    total = rows.agg(F.sum(F.length("payload"))).first()[0] or 0
     sample = rows.filter(F.length("payload").between(1, 1 << 16)).orderBy(F.xxhash64("sum"), "sum").limit(SAMPLE).select("payload").collect()
     dictionary = trained_dictionary([bytes(r["payload"]) for r in sample])
 
@@ -164,7 +164,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], names=["frame"])
 
     links = rows.select("key", "sum").join(firsts, "sum").select("key", "first").distinct()
-    dealt = rows.drop("sum").repartition(max(1, -(-total // ARCHIVE_BYTES)), "key").join(links, "key", "left").select("page_id", "url", "payload", "first")
+    dealt = rows.drop("sum").join(links, "key", "left").select("page_id", "url", "payload", "first")
     dealt.mapInArrow(archived, "frame binary").select(F.col("frame").cast("string").alias("value")).write.option("lineSep", SEPARATOR).text(path)
 
 
