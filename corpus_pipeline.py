@@ -27,15 +27,23 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates."""
+    """Keep the document with the smallest doc_id of each group of near duplicates, and one row of a repeated doc_id.
+
+    Documents without an id, and those without words, all stay.
+    """
     others = set_join.components(docs).filter("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    rest = docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    # few ids repeat, if any, so only their rows are compared
+    repeated = docs.groupBy("doc_id").count().filter("count > 1 and doc_id is not null").select("doc_id")
+    once = rest.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    return rest.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated passages out of the texts; documents of which nothing is left go."""
-    cut = repeats.without_repeats(docs).filter("n_removed = 0 or n_removed < n_bytes")
-    rest = cut.select("row.*", F.make_valid_utf8(F.col("kept").cast("string")).alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+    """Cut repeated passages out of the texts; documents of which nothing is left go. Null texts stay null."""
+    cut = repeats.without_repeats(docs.withColumn("_null", F.col("text").isNull())).filter("n_removed = 0 or n_removed < n_bytes")
+    text = F.when(~F.col("row._null"), F.make_valid_utf8(F.col("kept").cast("string")))
+    rest = cut.select("row.*", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
     return rest.select(*docs.columns)
 
 
@@ -46,9 +54,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in the mix, with how often each is read (``copies``) and its source's words and target."""
+    """Documents in the mix, with how often each is read (``copies``) and its source's words and target.
+
+    A column of the documents that has one of the added names is kept as ``<name>_before``.
+    """
     taken = (F.col("copies") * F.col("size")).alias("taken")
-    return mixing.mixed(docs).filter("copies > 0").select("row.*", "size", "source_size", "target", taken, "copies")
+    added = {"size", "source_size", "target", "taken", "copies"}
+    named = docs.withColumnsRenamed({c: f"{c}_before" for c in docs.columns if c.lower() in added})
+    return mixing.mixed(named).filter("copies > 0").select("row.*", "size", "source_size", "target", taken, "copies")
 
 
 STAGES = [
