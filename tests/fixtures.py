@@ -59,15 +59,15 @@ def body(queue: str | None, apartment: str | None, **fields) -> str:
 
 # The three-apartment seed: users 1-3 each own the apartment with the same id,
 # three open-ended tariffs, and fifteen bills of apartment 1 (units, pay day).
-SEED_PRICES = {1: Decimal("3.50"), 2: Decimal("0.25"), 3: Decimal("1.20")}
+SEED_PRICES = {1: Decimal("4.20"), 2: Decimal("0.85"), 3: Decimal("2.15")}
 SEED_BILLS = {
-    1: (1, "2023-01-01", 50, "2023-01-22"), 2: (2, "2023-01-01", 30, "2023-01-23"),
-    3: (3, "2023-01-01", 25, "2023-01-23"), 4: (1, "2023-02-01", 55, "2023-02-18"),
-    5: (2, "2023-02-01", 32, "2023-01-23"), 6: (3, "2023-02-01", 27, "2023-03-18"),
-    7: (1, "2023-03-01", 60, "2023-01-22"), 8: (2, "2023-03-01", 35, "2023-04-01"),
-    9: (3, "2023-03-01", 30, "2023-03-18"), 10: (1, "2023-04-01", 65, None),
-    11: (2, "2023-04-01", 73, None), 12: (3, "2023-04-01", 37, None),
-    13: (1, "2023-05-01", 40, None), 14: (2, "2023-05-01", 91, None), 15: (3, "2023-05-01", 30, None),
+    1: (1, "2023-01-01", 18, "2023-01-22"), 2: (2, "2023-01-01", 112, "2023-01-23"),
+    3: (3, "2023-01-01", 9, "2023-01-23"), 4: (1, "2023-02-01", 21, "2023-02-18"),
+    5: (2, "2023-02-01", 97, "2023-01-23"), 6: (3, "2023-02-01", 14, "2023-03-18"),
+    7: (1, "2023-03-01", 26, "2023-01-22"), 8: (2, "2023-03-01", 130, "2023-04-01"),
+    9: (3, "2023-03-01", 11, "2023-03-18"), 10: (1, "2023-04-01", 33, None),
+    11: (2, "2023-04-01", 84, None), 12: (3, "2023-04-01", 17, None),
+    13: (1, "2023-05-01", 29, None), 14: (2, "2023-05-01", 141, None), 15: (3, "2023-05-01", 8, None),
 }
 
 

@@ -23,28 +23,28 @@ def rows(df, *order):
 def test_unpaid_statement(spark, seed_dir):
     got = rows(statements.unpaid_statement(spark, seed_dir), "util_name")
     assert [(r["util_name"], r["bills_id"], r["pay_periods"], r["payments"]) for r in got] == [
-        ("Util_1", "13;10", "2023-05-01;2023-04-01", "140.0000;227.5000"),
-        ("Util_2", "14;11", "2023-05-01;2023-04-01", "22.7500;18.2500"),
-        ("Util_3", "15;12", "2023-05-01;2023-04-01", "36.0000;44.4000"),
+        ("Util_1", "13;10", "2023-05-01;2023-04-01", "121.8000;138.6000"),
+        ("Util_2", "14;11", "2023-05-01;2023-04-01", "119.8500;71.4000"),
+        ("Util_3", "15;12", "2023-05-01;2023-04-01", "17.2000;36.5500"),
     ]
 
 
 def test_debt_summary_totals(spark, seed_dir):
     got = rows(statements.debt_summary(spark, seed_dir), "util_name")
-    assert [r["owed"] for r in got] == [Decimal("367.5000"), Decimal("41.0000"), Decimal("80.4000")]
-    assert sum(r["owed"] for r in got) == Decimal("488.9000")
+    assert [r["owed"] for r in got] == [Decimal("260.4000"), Decimal("191.2500"), Decimal("53.7500")]
+    assert sum(r["owed"] for r in got) == Decimal("505.4000")
     assert got[0]["oldest_period"] == d("2023-04-01") and got[0]["debt_days"] == (dt.date(2025, 1, 1) - d("2023-04-01")).days
 
 
 def test_paid_statement(spark, seed_dir):
     got = rows(statements.paid_statement(spark, seed_dir), "pay_date", "util_name")
     assert [(str(r["pay_date"]), r["util_name"], r["bills_id"], r["pay_periods"], r["payments"]) for r in got] == [
-        ("2023-01-22", "Util_1", "7;1", "2023-03-01;2023-01-01", "210.0000;175.0000"),
-        ("2023-01-23", "Util_2", "5;2", "2023-02-01;2023-01-01", "8.0000;7.5000"),
-        ("2023-01-23", "Util_3", "3", "2023-01-01", "30.0000"),
-        ("2023-02-18", "Util_1", "4", "2023-02-01", "192.5000"),
-        ("2023-03-18", "Util_3", "9;6", "2023-03-01;2023-02-01", "36.0000;32.4000"),
-        ("2023-04-01", "Util_2", "8", "2023-03-01", "8.7500"),
+        ("2023-01-22", "Util_1", "7;1", "2023-03-01;2023-01-01", "109.2000;75.6000"),
+        ("2023-01-23", "Util_2", "5;2", "2023-02-01;2023-01-01", "82.4500;95.2000"),
+        ("2023-01-23", "Util_3", "3", "2023-01-01", "19.3500"),
+        ("2023-02-18", "Util_1", "4", "2023-02-01", "88.2000"),
+        ("2023-03-18", "Util_3", "9;6", "2023-03-01;2023-02-01", "23.6500;30.1000"),
+        ("2023-04-01", "Util_2", "8", "2023-03-01", "110.5000"),
     ]
 
 
@@ -156,7 +156,7 @@ def test_settled_ledger_and_snapshot(spark, payment_dir):
     assert again == merged
     pruned = serving.prune_snapshot(spark, payment_dir).filter("apart_id = 1").collect()[0]["bills"]
     assert [(g["util_name"], g["bills_id"], [str(x) for x in g["payments"]]) for g in pruned] == [
-        ("Util_1", [], []), ("Util_2", [], []), ("Util_3", [12], ["44.4000"]),
+        ("Util_1", [], []), ("Util_2", [], []), ("Util_3", [12], ["36.5500"]),
     ]
     assert serving.snapshot_rebuild_check(spark, payment_dir).count() == 0
 
@@ -166,7 +166,7 @@ def test_reconciliation_laws(spark, payment_dir):
         assert r["unpaid_before"] + r["paid_before"] == r["unpaid_after"] + r["paid_after"]
         assert r["unpaid_before"] - r["unpaid_after"] == r["settled"]
     row = serving.settlement_reconciliation(spark, payment_dir).filter("apart_id = 1").collect()[0]
-    assert row["unpaid_after"] == Decimal("44.4000")
+    assert row["unpaid_after"] == Decimal("36.5500")
 
 
 def test_failed_and_classified(spark, payment_dir):
@@ -207,7 +207,7 @@ def test_co_owner_lists_bills_once(spark, tmp_path):
     got = rows(statements.unpaid_statement(spark, folder), "util_name")
     assert got[0]["bills_id"] == "13;10"
     co = reports.co_owned_apartments(spark, folder).collect()
-    assert [(r["apart_id"], r["owners"], r["owed"]) for r in co] == [(1, [1, 2], Decimal("488.9000"))]
+    assert [(r["apart_id"], r["owners"], r["owed"]) for r in co] == [(1, [1, 2], Decimal("505.4000"))]
 
 
 def test_options_restore_literal_behaviour(spark, tmp_path):

@@ -45,4 +45,4 @@ def test_debt_replies_print_short_amounts(spark, tmp_path):
     folder = write_tables(str(tmp_path), **seed_tables(queue_messages=queue))
     payload = serving.answer_all_requests(spark, folder).first()["payload"]
     assert payload.startswith('{"bills":[{"util_name":"Util_1","company_name":"Company_1","bills_id":[13,10],"pay_periods":["2023-05-01","2023-04-01"]')
-    assert '"payments":[140,227.5]' in payload
+    assert '"payments":[121.8,138.6]' in payload
