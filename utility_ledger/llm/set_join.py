@@ -5,8 +5,9 @@ each part. A shingle that only one of two sets holds changes one part, so the
 number of differing parts never exceeds the sets' symmetric difference. Sets
 with a Jaccard similarity of at least 0.8 differ in at most a ninth of their
 summed sizes; with more parts than that some parts must be equal (pigeonhole),
-and an equi-join on (size band, part, XOR) finds the pair. Candidates are then
-verified on the full sets.
+and an equi-join on (size band, part, XOR) finds the pair. The same bound, on 256
+parity bits a set, rules out most candidates; the rest are verified on the full
+sets, and only those sets are built.
 
 Work per step stays in proportion to the documents:
 
@@ -45,6 +46,8 @@ WHOLE = 64
 SKETCHED, PARTS = 256, 0.35
 #: Up to so many sets that share a part are compared with each other, more only with their pivot.
 SMALL_GROUP = 12
+#: Columns that hold a set's parity bits.
+PARITY = ["parity_0", "parity_1", "parity_2", "parity_3"]
 
 
 def band_parts(found: np.ndarray, band: int) -> np.ndarray:
@@ -73,19 +76,27 @@ def set_identity(found: np.ndarray) -> int:
     return int((mix(found, 3).sum(dtype=np.uint64) + np.uint64(len(found))).astype(np.int64))
 
 
+def parity_bits(found: np.ndarray) -> np.ndarray:
+    """256 bits, each the parity of the shingles dealt to it; bits that differ never outnumber the shingles that do."""
+    bits = np.bincount((mix(found, 11) % np.uint64(256)).astype(np.int64), minlength=256) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+
+
 def sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, sizes, keys = [], [], []
+        ids, sizes, keys, parity = [], [], [], []
         for text in batch.column("text").to_pylist():
             found = shingles(text)
             ids.append(set_identity(found) if len(found) else None)
             sizes.append(len(found))
             keys.append(sketch_keys(found).astype(np.int64) if len(found) else np.zeros(0, np.int64))
+            parity.append(parity_bits(found))
         offsets = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
         yield pa.RecordBatch.from_arrays([
             batch.column("doc_id"), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
             pa.ListArray.from_arrays(offsets, np.concatenate(keys) if keys else np.zeros(0, np.int64)),
-        ], names=["doc_id", "set_id", "n_shingles", "keys"])
+            *(pa.array([p[k] for p in parity], pa.int64()) for k in range(len(PARITY))),
+        ], names=["doc_id", "set_id", "n_shingles", "keys", *PARITY])
 
 
 def pair_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,9 +129,12 @@ def pair_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def shingle_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sets named by ``set_id``; other texts with the same doc_id are passed over."""
     for batch in batches:
-        found = [shingles(text).tobytes() for text in batch.column("text").to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column("set_id"), pa.array(found, pa.binary())], names=["set_id", "found"])
+        found = [shingles(text) for text in batch.column("text").to_pylist()]
+        named = pa.array([set_identity(f) == k for f, k in zip(found, batch.column("set_id").to_pylist(), strict=True)], pa.bool_())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("set_id"), pa.array([f.tobytes() for f in found], pa.binary())], names=["set_id", "found"]).filter(named)
 
 
 def word_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,15 +145,6 @@ def word_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([*others, pa.array(words)], names=["set_id", "n_shingles", "label", "word"])
 
 
-def parity_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """256 bits a set, each the parity of the shingles dealt to it; bits that differ never outnumber the shingles that do."""
-    for batch in batches:
-        bits = [np.bincount((mix(np.frombuffer(found.as_buffer(), np.uint64), 11) % np.uint64(256)).astype(np.int64), minlength=256) & 1
-                for found in batch.column("found")]
-        parity = [np.packbits(b.astype(np.uint8)).view(np.int64) for b in bits]
-        yield pa.RecordBatch.from_arrays([batch.column("set_id"), pa.array(parity, pa.list_(pa.int64()))], names=["set_id", "parity"])
-
-
 def verifier(percent: int):
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,6 +157,15 @@ def verifier(percent: int):
     return verified
 
 
+def can_be_similar(one: str, other: str, percent: int) -> Column:
+    """Whether sizes and parity bits of two sets allow the similarity; ``one`` and ``other`` precede their columns' names."""
+    differing = " + ".join(f"bit_count({one}{p} ^ {other}{p})" for p in PARITY)
+    sizes = f"{one}n_shingles, {other}n_shingles"
+    return F.expr(f"""
+        100 * least({sizes}) >= {percent} * greatest({sizes})
+        and {100 + percent} * ({differing}) <= {100 - percent} * ({one}n_shingles + {other}n_shingles)""")
+
+
 def needed_parts(size: str) -> Column:
     """Fewest parts that a set of this many shingles shares with a similar one.
 
@@ -181,7 +195,7 @@ def unsettled(pairs: DataFrame, sizes: DataFrame, labels: DataFrame) -> DataFram
     )
 
 
-def rare_word_pairs(words: DataFrame, parities: DataFrame, percent: int) -> DataFrame:
+def rare_word_pairs(words: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of sets with different labels, none of the similar ones missing.
 
     ``words`` holds (set_id, n_shingles, label, word), a row for each shingle. In
@@ -189,7 +203,7 @@ def rare_word_pairs(words: DataFrame, parities: DataFrame, percent: int) -> Data
     (and one more) of each. The order starts with shingles of one label, which
     join nothing, and goes on from rare to common: edited copies of one text
     mostly fill their first fifth with edits of their own. What lies before the
-    first common shingle of two sets is not shared, and ``parities`` (set_id, parity) bound the number of shingles that
+    first common shingle of two sets is not shared, and the parity bits in ``nodes`` bound the number of shingles that
     differ; both rule out most other pairs.
     """
     seen = words.groupBy("word").agg(F.count("*").alias("holders"), (F.min("label") < F.max("label")).alias("mixed"))
@@ -198,12 +212,11 @@ def rare_word_pairs(words: DataFrame, parities: DataFrame, percent: int) -> Data
         words.join(seen, "word").withColumn("place", F.row_number().over(order))
         .filter(F.col("mixed") & (F.col("place") <= F.floor(F.col("n_shingles") * (100 - percent) / 100) + 1))
         .withColumn("left", F.col("n_shingles") - F.col("place") + 1).select("word", "set_id", "n_shingles", "label", "left")
-        .join(parities, "set_id"), "rare_words")
-    differing = " + ".join(f"bit_count(one.parity[{k}] ^ other.parity[{k}])" for k in range(4))
+        .join(nodes.select("set_id", *PARITY), "set_id"), "rare_words")
     return first.alias("one").join(first.alias("other"), F.expr(f"""
         one.word = other.word and one.label < other.label
-        and {100 + percent} * least(one.left, other.left) >= {percent} * (one.n_shingles + other.n_shingles)
-        and {100 + percent} * ({differing}) <= {100 - percent} * (one.n_shingles + other.n_shingles)""")
+        and {100 + percent} * least(one.left, other.left) >= {percent} * (one.n_shingles + other.n_shingles)""")
+        & can_be_similar("one.", "other.", percent)
     ).select(F.col("one.set_id").alias("a"), F.col("other.set_id").alias("b")).distinct()
 
 
@@ -214,49 +227,58 @@ def similar_sets(docs: DataFrame, percent: int = 80) -> tuple[DataFrame, DataFra
     """
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     sketched = staged(texts.mapInArrow(
-        sketch_batches, "doc_id long, set_id long, n_shingles long, keys array<long>"), "set_sketches")
+        sketch_batches, "doc_id long, set_id long, n_shingles long, keys array<long>, " + ", ".join(f"{p} long" for p in PARITY)),
+        "set_sketches")
     members = sketched.select("doc_id", "set_id", "n_shingles")
-    keyed = sketched.select("set_id", F.explode("keys").alias("key")).repartition("key")
-    pairs = staged(
-        keyed.mapInArrow(pair_batches, "a long, b long, shared long").groupBy("a", "b").agg(F.sum("shared").alias("shared")),
-        "set_pairs")
-
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    holders = members.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(ends, "set_id", "left_semi")
-    sets = staged(texts.join(holders, "doc_id").select("set_id", "text").mapInArrow(
-        shingle_batches, "set_id long, found binary"), "shingle_sets")
+    # equal sets have equal sizes and parities, so any row's will do
+    nodes = staged(sketched.filter("n_shingles > 0").groupBy("set_id").agg(
+        *[F.min(c).alias(c) for c in ("doc_id", "n_shingles", *PARITY)]), "sets")
 
-    def linked(candidates: DataFrame, sets: DataFrame = sets) -> DataFrame:
+    def possible(pairs: DataFrame) -> DataFrame:
+        """Add to pairs (a, b) whether they can be similar."""
+        facts = ["n_shingles", *PARITY]
+        for end in ("a", "b"):
+            pairs = pairs.join(nodes.select(F.col("set_id").alias(end), *[F.col(c).alias(f"{end}_{c}") for c in facts]), end)
+        return pairs.withColumn("possible", can_be_similar("a_", "b_", percent)).drop(*[f"{end}_{c}" for end in ("a", "b") for c in facts])
+
+    def shingled(set_ids: DataFrame) -> DataFrame:
+        """The sets (set_id, found), built anew from one text each."""
+        holders = staged(nodes.join(set_ids, "set_id", "left_semi").select("set_id", "doc_id"), "set_holders")
+        return staged(texts.join(holders, "doc_id").select("set_id", "text").mapInArrow(
+            shingle_batches, "set_id long, found binary"), "shingle_sets")
+
+    def linked(candidates: DataFrame) -> DataFrame:
+        candidates = staged(candidates.select("a", "b"), "set_candidates")
+        sets = shingled(candidates.select(F.explode(F.array("a", "b")).alias("set_id")))
         for end in ("a", "b"):
             candidates = candidates.join(sets.select(F.col("set_id").alias(end), F.col("found").alias(f"found_{end}")), end)
-        return candidates.select("a", "b", "found_a", "found_b").mapInArrow(verifier(percent), "a long, b long")
+        return staged(candidates.select("a", "b", "found_a", "found_b").mapInArrow(verifier(percent), "a long, b long"), "set_links")
 
-    best = pairs.groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a")).select("a", "b")
-    links = staged(linked(best), "set_links")
+    keyed = sketched.select("set_id", F.explode("keys").alias("key")).repartition("key")
+    pairs = staged(possible(
+        keyed.mapInArrow(pair_batches, "a long, b long, shared long").groupBy("a", "b").agg(F.sum("shared").alias("shared"))),
+        "set_pairs")
+    best = pairs.filter("possible").groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a")).select("a", "b")
+    links = linked(best)
     labels = connected(links)
-    label = labels.select(F.col("set_id").alias("b"), F.col("label").alias("label_b"))
     # a pivot may be an edited copy; the set that shares most with it is closer to what they were all copied from
     centre = pairs.groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("centre"), F.count("*").alias("members"))
     central = pairs.join(centre.filter(F.col("members") >= SMALL_GROUP), "a").filter("b <> centre").select(
-        F.col("centre").alias("a"), "b")
+        F.col("centre").alias("a"), "b").distinct()
     apart = (
-        pairs.select("a", "b").unionByName(central).distinct()
+        pairs.filter("possible").select("a", "b").unionByName(possible(central).filter("possible").select("a", "b")).distinct()
         .join(labels.select(F.col("set_id").alias("a"), F.col("label").alias("label_a")), "a", "left")
-        .join(label, "b", "left")
+        .join(labels.select(F.col("set_id").alias("b"), F.col("label").alias("label_b")), "b", "left")
         .filter(F.coalesce("label_a", "a") != F.coalesce("label_b", "b"))
         .join(best, ["a", "b"], "left_anti")
     )
-    links = links.unionByName(staged(linked(apart.select("a", "b")), "set_links"))
+    links = links.unionByName(linked(apart))
     labels = connected(links)
-    sizes = members.filter("n_shingles > 0").groupBy("set_id").agg(F.min("n_shingles").alias("n_shingles"))
-    rest = staged(unsettled(pairs, sizes, labels), "unsettled_sets")
+    rest = staged(unsettled(pairs, nodes.select("set_id", "n_shingles"), labels), "unsettled_sets")
     if rest.isEmpty():
         return members, labels
-    sets = staged(sets.join(rest, "set_id"), "unsettled_shingles")
-    words = sets.mapInArrow(word_batches, "set_id long, n_shingles long, label long, word long")
-    parities = sets.mapInArrow(parity_batches, "set_id long, parity array<long>")
-    last = staged(rare_word_pairs(words, parities, percent), "set_pairs")
-    return members, connected(links.unionByName(staged(linked(last, sets), "set_links")))
+    words = shingled(rest).join(rest, "set_id").mapInArrow(word_batches, "set_id long, n_shingles long, label long, word long")
+    return members, connected(links.unionByName(linked(rare_word_pairs(words, nodes, percent))))
 
 
 def connected(links: DataFrame) -> DataFrame:
