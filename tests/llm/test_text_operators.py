@@ -181,6 +181,20 @@ def test_leaks_are_found_with_edits(spark):
     assert {(r["doc_id"], r["item_id"]) for r in rows} == {(0, 0), (1, 1), (2, 1), (3, 2)}
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    items = ["Capital of  France", "the capital of france", "capital", "of", "", " \n", None, "x"]
+    texts = ["What is the CAPITAL\nof France?", "the capital of france", prose(1, 300) + " capital\tof france " + prose(2, 300),
+             "capitals of francek", "decapital", None, ""]
+    bench = spark.createDataFrame([*enumerate(items), (50, "capital")], "item_id long, text string")
+    runs = [" " + " ".join((text or "").lower().split()) + " " for text in texts]
+    expected = {(d, k) for d, text in enumerate(runs) for k, item in [*enumerate(items), (50, "capital")]
+                if item and item.split() and " " + " ".join(item.lower().split()) + " " in text}
+    rows = leaks.leaked(documents(spark, texts), bench).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in rows} == expected and (2, 0) in expected and len(rows) == len(expected)
+    assert {r["distance"] for r in rows} == {0}
+    assert {r["item_id"]: r["place"] for r in rows if r["doc_id"] == 1} == {1: 0, 0: 4, 2: 4, 50: 4, 3: 12}
+
+
 def edited(text, count, seed):
     """The text with ``count`` edits, evenly spread if the seed is even."""
     source, letters = random.Random(seed), list(text)

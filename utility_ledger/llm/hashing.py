@@ -51,24 +51,31 @@ def range_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
     return mix((sums[end] - sums[start]) * powers(INVERSE, len(sums))[start])
 
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """Fingerprints of a text's words in order, with A-Z lower-cased."""
+def placed_words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprints of a text's words in order, with A-Z lower-cased, and the places where they start."""
     codes = LOWER[np.frombuffer(text, np.uint8)]
     inside = np.zeros(len(codes) + 2, np.int8)
     inside[1:-1] = ~BREAK[codes]
     edges = np.diff(inside)
     start, end = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-    return range_hashes(prefix_sums(codes), start, end) if len(start) else np.zeros(0, np.uint64)
+    return (range_hashes(prefix_sums(codes), start, end) if len(start) else np.zeros(0, np.uint64)), start
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    return placed_words(text)[0]
+
+
+def run_hashes(words: np.ndarray, run: int) -> np.ndarray:
+    """Fingerprints of all runs of ``run`` words, in order."""
+    count = max(len(words) - run + 1, 0)
+    total = np.full(count, run, np.uint64)
+    for k in range(run):
+        total = mix(total + words[k:k + count], k + 1)
+    return total
 
 
 def shingles(text: bytes | None, size: int = 5) -> np.ndarray:
     """Sorted distinct fingerprints of all runs of ``size`` words; a shorter text is one run of all its words."""
     words = word_hashes(text or b"")
     run = min(size, len(words))
-    if not run:
-        return words
-    count = len(words) - run + 1
-    total = np.full(count, run, np.uint64)
-    for k in range(run):
-        total = mix(total + words[k:k + count], k + 1)
-    return np.unique(total)
+    return np.unique(run_hashes(words, run)) if run else words

@@ -9,6 +9,9 @@
    of the item.
 
 No step loses an occurrence, whatever its edits and however many items there are.
+
+Items under SHORTEST bytes would match by chance if edits or parts of words
+counted. They are looked up as whole runs of words, without edits.
 """
 
 from __future__ import annotations
@@ -21,11 +24,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from utility_ledger.llm.hashing import BREAK, LOWER, mix
+from utility_ledger.llm.hashing import BREAK, LOWER, mix, placed_words, run_hashes
 from utility_ledger.llm.storage import table
 
 EDITS = 0.1
-#: Items below this many bytes are too short to tell a leak from chance.
+#: Items below this many bytes have to occur exactly.
 SHORTEST = 32
 #: Bytes of a piece that are looked up, and of its halves.
 GRAM, HALF = 8, 4
@@ -200,33 +203,66 @@ def occurrences(texts: list[np.ndarray], known: Pieces) -> Iterator[tuple[int, i
                 yield doc, k, max(left + end - len(sought) - begin, 0), distance
 
 
+def word_runs(item_id: list[int | None], texts: list[bytes]) -> dict[int, tuple[np.ndarray, np.ndarray, list[int | None]]]:
+    """By number of words: sorted fingerprints of short items, where each fingerprint's items begin, and the items."""
+    grouped: dict[int, list[tuple[int, int | None]]] = {}
+    for item, text in zip(item_id, texts, strict=True):
+        words = placed_words(text)[0]
+        if len(words):
+            grouped.setdefault(len(words), []).append((int(run_hashes(words, len(words))[0]), item))
+    found = {}
+    for count, rows in grouped.items():
+        rows.sort(key=lambda row: row[0])
+        values, first = np.unique(np.array([row[0] for row in rows], np.uint64), return_index=True)
+        found[count] = values, np.r_[first, len(rows)], [row[1] for row in rows]
+    return found
+
+
+def short_occurrences(text: bytes, known: dict[int, tuple[np.ndarray, np.ndarray, list[int | None]]]) -> Iterator[tuple[int | None, int]]:
+    """Short items among the runs of words of ``text``, and where each occurs first."""
+    if not known:
+        return
+    words, start = placed_words(text)
+    for count, (values, first, items) in known.items():
+        runs, at = np.unique(run_hashes(words, count), return_index=True)
+        same, own, other = np.intersect1d(runs, values, assume_unique=True, return_indices=True)
+        for place, k in zip(start[at[own]].tolist(), other.tolist(), strict=True):
+            for item in items[first[k]:first[k + 1]]:
+                yield item, place
+
+
 def leaked(docs: DataFrame, items: DataFrame, edits: float = EDITS) -> DataFrame:
     """Pairs (doc_id, item_id, place, distance) of documents and the benchmark items they contain.
 
     ``place`` is the byte near which the item starts and ``distance`` the number of
     edits; of several occurrences in a document the closest counts, then the first.
-    Case and kinds of white space are ignored. Null texts match nothing, and items
-    under 32 bytes are not searched.
+    Case and kinds of white space are ignored. Items under 32 bytes match only as
+    whole words without edits. Null texts and items without words match nothing.
     """
-    items = items.select("item_id", F.col("text").cast("binary").alias("text")).filter(F.length("text") >= SHORTEST).distinct()
+    items = items.select("item_id", F.col("text").cast("binary").alias("text")).filter("text is not null").distinct()
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     lots = int(items.agg(F.sum(F.length("text"))).first()[0] or 0) // LOT + 1
 
     def searched(lot: int) -> DataFrame:
         rows = items.filter(F.pmod(F.xxhash64("text"), F.lit(lots)) == lot).toArrow()
-        known = docs.sparkSession.sparkContext.broadcast(
-            pieces(rows.column("item_id").to_pylist(), [folded(t).tobytes() for t in rows.column("text").to_pylist()], edits))
+        items_here = [(k, folded(t).tobytes()) for k, t in zip(rows.column("item_id").to_pylist(), rows.column("text").to_pylist(), strict=True)]
+        long, short = ([row for row in items_here if (len(row[1]) >= SHORTEST) == wanted] for wanted in (True, False))
+        known = docs.sparkSession.sparkContext.broadcast((
+            pieces([k for k, _ in long], [t for _, t in long], edits), word_runs([k for k, _ in short], [t for _, t in short])))
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            pieces_known, runs_known = known.value
             for batch in batches:
                 codes = [folded(text) for text in batch.column("text").to_pylist()]
                 part = np.cumsum([len(c) for c in codes]) // BLOCK
                 for own in np.split(np.arange(len(codes)), np.flatnonzero(np.diff(part)) + 1):
-                    found = list(occurrences([codes[k] for k in own], known.value)) if len(own) else []
+                    found = [(own[doc], pieces_known.item_id[item], place, distance) for doc, item, place, distance in
+                             (occurrences([codes[k] for k in own], pieces_known) if len(own) else ())]
+                    found += [(k, item, place, 0) for k in own for item, place in short_occurrences(codes[k].tobytes(), runs_known)]
                     if found:
                         doc, item, place, distance = zip(*found, strict=True)
                         yield pa.RecordBatch.from_arrays([
-                            batch.column("doc_id").take(pa.array(own[list(doc)])), pa.array([known.value.item_id[k] for k in item], pa.int64()),
+                            batch.column("doc_id").take(pa.array(doc, pa.int64())), pa.array(item, pa.int64()),
                             pa.array(place, pa.int64()), pa.array(distance, pa.int64())], names=["doc_id", "item_id", "place", "distance"])
 
         return texts.mapInArrow(search, "doc_id long, item_id long, place long, distance long")
