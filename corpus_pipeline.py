@@ -48,8 +48,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item, exactly or with few edits."""
-    found = leaks.leaked(docs, table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
+    """Drop documents that contain a benchmark item, exactly or with few edits.
+
+    Any text may hold an item of one or two words, so such items do not count.
+    """
+    items = table(spark, sf_dir, "benchmark").filter(F.col("text").rlike(r"\S\s+\S+\s+\S"))
+    found = leaks.leaked(docs, items).select("doc_id").distinct()
     return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
 
 
