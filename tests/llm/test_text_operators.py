@@ -86,6 +86,17 @@ def test_similar_copies_far_from_the_rest_of_a_large_group_are_linked(spark):
     assert got == {k: k - k % 2 for k in range(62)}
 
 
+def test_parity_bits_never_exceed_the_difference():
+    source = np.random.default_rng(4)
+    for first, second, shared in ((300, 300, 0), (300, 1500, 250), (5000, 4100, 4000), (600, 600, 600)):
+        drawn = np.unique(source.integers(0, 2**63, 20_000, dtype=np.uint64))
+        source.shuffle(drawn)
+        one, other = drawn[:first], np.r_[drawn[:shared], drawn[first:first + second - shared]]
+        bits = set_join.differing_bits(*(np.frombuffer(set_join.wide_parity(x), np.int64) for x in (one, other)))
+        assert bits <= first + second - 2 * shared and bits % 2 == (first + second) % 2
+        assert bits > (first + second) / 9 or shared >= 0.8 * max(first, second)
+
+
 def test_suffix_order_equals_sorting():
     source = np.random.default_rng(0)
     for size in (1, 2, 3, 4, 5, 50, 51, 52, 400):

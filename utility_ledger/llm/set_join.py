@@ -6,8 +6,8 @@ number of differing parts never exceeds the sets' symmetric difference. Sets
 with a Jaccard similarity of at least 0.8 differ in at most a ninth of their
 summed sizes; with more parts than that some parts must be equal (pigeonhole),
 and an equi-join on (size band, part, XOR) finds the pair. The same bound, on 256
-parity bits a set, rules out most candidates; the rest are verified on the full
-sets, and only those sets are built.
+parity bits a set and then on about one bit a shingle, rules out most candidates;
+the rest are verified on the full sets, and only those sets are built.
 
 Work per step stays in proportion to the documents:
 
@@ -76,27 +76,41 @@ def set_identity(found: np.ndarray) -> int:
     return int((mix(found, 3).sum(dtype=np.uint64) + np.uint64(len(found))).astype(np.int64))
 
 
-def parity_bits(found: np.ndarray) -> np.ndarray:
-    """256 bits, each the parity of the shingles dealt to it; bits that differ never outnumber the shingles that do."""
-    bits = np.bincount((mix(found, 11) % np.uint64(256)).astype(np.int64), minlength=256) & 1
+def parity_bits(found: np.ndarray, size: int = 256) -> np.ndarray:
+    """``size`` bits, each the parity of the shingles dealt to it; bits that differ never outnumber the shingles that do."""
+    bits = np.bincount((mix(found, 11) % np.uint64(size)).astype(np.int64), minlength=size) & 1
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
+def differing_bits(one: np.ndarray, other: np.ndarray) -> int:
+    """Parity bits that differ; with sizes that are powers of two, XOR of its halves gives a set's next smaller sketch."""
+    while len(one) != len(other):
+        one, other = (one, other) if len(one) > len(other) else (other, one)
+        one = one[:len(one) // 2] ^ one[len(one) // 2:]
+    return int(np.bitwise_count((one ^ other).view(np.uint64)).sum())
+
+
+def wide_parity(found: np.ndarray) -> bytes | None:
+    """At least one bit a shingle, for sets that 256 bits cannot tell apart."""
+    return parity_bits(found, 1 << int(len(found) - 1).bit_length()).tobytes() if len(found) > 256 else None
+
+
 def sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, sizes, keys, parity = [], [], [], []
+        ids, sizes, keys, parity, wide = [], [], [], [], []
         for text in batch.column("text").to_pylist():
             found = shingles(text)
             ids.append(set_identity(found) if len(found) else None)
             sizes.append(len(found))
             keys.append(sketch_keys(found).astype(np.int64) if len(found) else np.zeros(0, np.int64))
             parity.append(parity_bits(found))
+            wide.append(wide_parity(found))
         offsets = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
         yield pa.RecordBatch.from_arrays([
             batch.column("doc_id"), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
             pa.ListArray.from_arrays(offsets, np.concatenate(keys) if keys else np.zeros(0, np.int64)),
-            *(pa.array([p[k] for p in parity], pa.int64()) for k in range(len(PARITY))),
-        ], names=["doc_id", "set_id", "n_shingles", "keys", *PARITY])
+            *(pa.array([p[k] for p in parity], pa.int64()) for k in range(len(PARITY))), pa.array(wide, pa.binary()),
+        ], names=["doc_id", "set_id", "n_shingles", "keys", *PARITY, "wide"])
 
 
 def pair_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,6 +159,17 @@ def word_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([*others, pa.array(words)], names=["set_id", "n_shingles", "label", "word"])
 
 
+def wide_filter(percent: int):
+    """Keep pairs whose wide parities, where both have one, allow the similarity."""
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(*(batch.column(c).to_pylist() for c in ("sizes", "wide_a", "wide_b")), strict=True)
+            keep = [one is None or other is None or (100 + percent) * differing_bits(
+                np.frombuffer(one, np.int64), np.frombuffer(other, np.int64)) <= (100 - percent) * total for total, one, other in rows]
+            yield batch.select(["a", "b", "shared"]).filter(pa.array(keep, pa.bool_()))
+    return kept
+
+
 def verifier(percent: int):
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -227,19 +252,23 @@ def similar_sets(docs: DataFrame, percent: int = 80) -> tuple[DataFrame, DataFra
     """
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     sketched = staged(texts.mapInArrow(
-        sketch_batches, "doc_id long, set_id long, n_shingles long, keys array<long>, " + ", ".join(f"{p} long" for p in PARITY)),
+        sketch_batches, "doc_id long, set_id long, n_shingles long, keys array<long>, " + ", ".join(f"{p} long" for p in PARITY) + ", wide binary"),
         "set_sketches")
     members = sketched.select("doc_id", "set_id", "n_shingles")
     # equal sets have equal sizes and parities, so any row's will do
     nodes = staged(sketched.filter("n_shingles > 0").groupBy("set_id").agg(
         *[F.min(c).alias(c) for c in ("doc_id", "n_shingles", *PARITY)]), "sets")
 
+    wide = staged(sketched.filter("wide is not null").groupBy("set_id").agg(F.min("wide").alias("wide")), "wide_parities")
+
     def possible(pairs: DataFrame) -> DataFrame:
-        """Add to pairs (a, b) whether they can be similar."""
-        facts = ["n_shingles", *PARITY]
+        """Those of the pairs (a, b, shared) that can be similar."""
+        for end in ("a", "b"):
+            pairs = pairs.join(nodes.select(F.col("set_id").alias(end), *[F.col(c).alias(f"{end}_{c}") for c in ("n_shingles", *PARITY)]), end)
+        pairs = pairs.filter(can_be_similar("a_", "b_", percent)).select("a", "b", "shared", F.expr("a_n_shingles + b_n_shingles as sizes"))
         for end in ("a", "b"):
-            pairs = pairs.join(nodes.select(F.col("set_id").alias(end), *[F.col(c).alias(f"{end}_{c}") for c in facts]), end)
-        return pairs.withColumn("possible", can_be_similar("a_", "b_", percent)).drop(*[f"{end}_{c}" for end in ("a", "b") for c in facts])
+            pairs = pairs.join(wide.select(F.col("set_id").alias(end), F.col("wide").alias(f"wide_{end}")), end, "left")
+        return staged(pairs.mapInArrow(wide_filter(percent), "a long, b long, shared long"), "possible_pairs")
 
     def shingled(set_ids: DataFrame) -> DataFrame:
         """The sets (set_id, found), built anew from one text each."""
@@ -255,18 +284,19 @@ def similar_sets(docs: DataFrame, percent: int = 80) -> tuple[DataFrame, DataFra
         return staged(candidates.select("a", "b", "found_a", "found_b").mapInArrow(verifier(percent), "a long, b long"), "set_links")
 
     keyed = sketched.select("set_id", F.explode("keys").alias("key")).repartition("key")
-    pairs = staged(possible(
-        keyed.mapInArrow(pair_batches, "a long, b long, shared long").groupBy("a", "b").agg(F.sum("shared").alias("shared"))),
+    pairs = staged(
+        keyed.mapInArrow(pair_batches, "a long, b long, shared long").groupBy("a", "b").agg(F.sum("shared").alias("shared")),
         "set_pairs")
-    best = pairs.filter("possible").groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a")).select("a", "b")
+    likely = possible(pairs)
+    best = likely.groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a")).select("a", "b")
     links = linked(best)
     labels = connected(links)
     # a pivot may be an edited copy; the set that shares most with it is closer to what they were all copied from
     centre = pairs.groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("centre"), F.count("*").alias("members"))
     central = pairs.join(centre.filter(F.col("members") >= SMALL_GROUP), "a").filter("b <> centre").select(
-        F.col("centre").alias("a"), "b").distinct()
+        F.col("centre").alias("a"), "b").distinct().withColumn("shared", F.lit(0).cast("long"))
     apart = (
-        pairs.filter("possible").select("a", "b").unionByName(possible(central).filter("possible").select("a", "b")).distinct()
+        likely.select("a", "b").unionByName(possible(central).select("a", "b")).distinct()
         .join(labels.select(F.col("set_id").alias("a"), F.col("label").alias("label_a")), "a", "left")
         .join(labels.select(F.col("set_id").alias("b"), F.col("label").alias("label_b")), "b", "left")
         .filter(F.coalesce("label_a", "a") != F.coalesce("label_b", "b"))
