@@ -7,11 +7,13 @@ import json
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import tables
 from tests.test_bruteforce import _apart, _bill_ids, _cursor, _decode, _messages
+from utility_ledger.operators import requests
 from utility_ledger.plans import reports, serving, statements
-from utility_ledger.sources.tables import read_table
+from utility_ledger.sources.tables import read_messages, read_table
 
 DATASETS = ["sf0.001", "odd"]
 KINDS = ("utils", "histories", "payments")
@@ -192,3 +194,18 @@ def test_explode_payments(spark, dataset):
     got = {(r["message_id"], r["position"]): (r["bill_id"], r["apart_id"], r["pay_day"])
            for r in serving.explode_payments(spark, folder).collect()}
     assert got == want
+
+
+def physical_plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_request_counts_parse_each_body_once(spark):
+    decoded = requests.decode(read_messages(spark, tables("sf0.001")))
+    counted = decoded.filter(F.col("answerable") & F.col("apart_id").isNotNull()).groupBy("apart_id").count()
+    assert physical_plan(counted).count("parse_json") == 1
+
+
+def test_hot_apartments_count_copies_once(spark):
+    decoded = requests.decode_each(read_messages(spark, tables("sf0.001")))
+    assert requests.hot_apartments(decoded.union(decoded)).collect() == requests.hot_apartments(decoded).collect()
