@@ -209,3 +209,7 @@ def test_request_counts_parse_each_body_once(spark):
 def test_hot_apartments_count_copies_once(spark):
     decoded = requests.decode_each(read_messages(spark, tables("sf0.001")))
     assert requests.hot_apartments(decoded.union(decoded)).collect() == requests.hot_apartments(decoded).collect()
+
+
+def test_daily_requesters_shuffle_no_messages(spark):
+    assert "message_id" not in physical_plan(serving.approx_distinct_requesters_daily(spark, tables("sf0.001"))).replace("message_id:", "")
