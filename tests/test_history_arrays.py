@@ -25,6 +25,11 @@ def test_rank_pay_days_equals_window_ranks(spark, dataset):
     assert_same_rows(spark_rows(serving.rank_pay_days(spark, folder)), spark_rows(expected), dataset)
 
 
+def test_rank_pay_days_does_not_sort_the_rows_in_range(spark):
+    ranked = serving.rank_pay_days(spark, tables("sf0.001"))
+    assert "windowspecdefinition(message_id" not in ranked._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
 def test_history_page_keeps_nearest_days(spark, dataset):
     folder = tables(dataset)
