@@ -203,7 +203,7 @@ def physical_plan(df) -> str:
 def test_request_counts_parse_each_body_once(spark):
     decoded = requests.decode(read_messages(spark, tables("sf0.001")))
     counted = decoded.filter(F.col("answerable") & F.col("apart_id").isNotNull()).groupBy("apart_id").count()
-    assert physical_plan(counted).count("parse_json") == 1
+    assert physical_plan(counted).count("parseJson") == 1
 
 
 def test_hot_apartments_count_copies_once(spark):
