@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import glob
+import itertools
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import tables
+from tests.fixtures import body, seed_tables, ts, write_tables
 from utility_ledger.plans import serving
+from utility_ledger.sources.store import list_dirs, workspace
 
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
@@ -50,3 +55,22 @@ def test_history_page_keeps_nearest_days(spark, dataset):
     got = serving.history_page(spark, folder)
     columns = ["message_id", "direction", "pay_date", "util_name", "company_name", "pay_periods", "payments"]
     assert_same_rows(spark_rows(got), (columns, [tuple(e) for e in expected]), dataset)
+
+
+def test_history_replies_stay_where_their_apartment_is(spark, tmp_path):
+    """Replies are many times their requests, so they are written where they were made and found by a Bloom filter."""
+    asked = [(f"{queue}{apart}", "histories", ts("2024-12-01 10:00:00"), body(queue, str(apart), date_up="", date_down="2024-01-01 00:00:00"))
+             for queue in ("a", "b", "c", "d") for apart in (1, 2, 3)]
+    folder = write_tables(str(tmp_path), **seed_tables(queue_messages=asked))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to broadcast
+    try:
+        assert serving.answer_history_requests(spark, folder).count() == len(asked)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    jobs = workspace(spark, "history_requests")
+    stored = f"{jobs}/{list_dirs(spark, jobs)[-1]}/responses"
+    for path in glob.glob(f"{stored}/*.parquet"):
+        aparts = pq.read_table(path)["apart_id"].to_pylist()
+        assert len([*itertools.groupby(aparts)]) == len(set(aparts))
+    assert {r["message_id"] for r in spark.read.parquet(stored).filter("queue_name = 'b'").collect()} == {"b1", "b2", "b3"}
