@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
+import pyarrow.parquet as pq
+
 from tests.fixtures import body, seed_tables, ts, write_tables
 from utility_ledger.plans import serving
 from utility_ledger.sources.store import VersionedTable
@@ -46,3 +49,11 @@ def test_debt_replies_print_short_amounts(spark, tmp_path):
     payload = serving.answer_all_requests(spark, folder).first()["payload"]
     assert payload.startswith('{"bills":[{"util_name":"Util_1","company_name":"Company_1","bills_id":[13,10],"pay_periods":["2023-05-01","2023-04-01"]')
     assert '"payments":[121.8,138.6]' in payload
+
+
+def test_stored_replies_are_packed_tightly(spark, tmp_path):
+    queue = [("a", "utils", ts("2024-12-01 10:00:00"), body("q", "1"))]
+    run = serving.serve_queue(spark, write_tables(str(tmp_path), **seed_tables(queue_messages=queue)))
+    chunks = [pq.ParquetFile(path).metadata.row_group(0).column(0) for path in glob.glob(f"{run}/responses/*.parquet")
+              if pq.ParquetFile(path).metadata.num_row_groups]
+    assert {chunk.compression for chunk in chunks} == {"ZSTD"}
