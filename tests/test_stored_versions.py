@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from tests.fixtures import body, seed_tables, ts, write_tables
+from utility_ledger.operators import billing, payments
 from utility_ledger.plans import serving
 from utility_ledger.sources.store import VersionedTable
+from utility_ledger.sources.tables import read_ledger
 
 
 def test_replaced_versions_go_once_their_time_is_over(spark, tmp_path):
@@ -57,3 +61,42 @@ def test_stored_replies_are_packed_tightly(spark, tmp_path):
     chunks = [pq.ParquetFile(path).metadata.row_group(0).column(0) for path in glob.glob(f"{run}/responses/*.parquet")
               if pq.ParquetFile(path).metadata.num_row_groups]
     assert {chunk.compression for chunk in chunks} == {"ZSTD"}
+
+
+def test_history_replies_are_stored_by_reply_queue_where_they_are_made(spark, tmp_path):
+    def asked(n, queue, apartment):
+        return (f"m{n}", "histories", ts("2024-12-01 10:00:00"), body(queue, apartment, date_up="2020-01-01 00:00:00", date_down=""))
+
+    queue = [asked(n, f"q{n % 5}", str(1 + n % 2)) for n in range(40)] + [("u", "utils", ts("2024-12-01 10:00:00"), body("q0", "1"))]
+    folder = write_tables(str(tmp_path), **seed_tables(queue_messages=queue))
+    run = serving.serve_queue(spark, folder)
+    folders = {}
+    for path in glob.glob(f"{run}/history_responses/*/*.parquet"):
+        names = pq.ParquetFile(path).read(["queue_name"])["queue_name"].to_pylist()
+        assert names == sorted(names)
+        for name in names:
+            folders.setdefault(name, set()).add(os.path.dirname(path))
+    assert sorted(folders) == [f"q{n}" for n in range(5)] and all(len(found) == 1 for found in folders.values())
+    replies = serving.stored_responses(spark, run)
+    assert sorted(r["message_id"] for r in replies.collect()) == sorted(m[0] for m in queue)
+    assert {r["queue_name"]: r["responses"] for r in serving.reply_queue_summary(spark, folder).collect()} == {
+        "q0": 9, "q1": 8, "q2": 8, "q3": 8, "q4": 8}
+
+
+def test_grouped_rows_are_written_without_a_shuffle(spark, tmp_path):
+    rows = spark.range(0, 100, 1, 4).select(F.spark_partition_id().alias("made_in"), (F.col("id") % 7).cast("string").alias("name"))
+    stored = serving.write_grouped(rows, str(tmp_path / "grouped"), "name")
+    assert stored.columns == ["made_in", "name"] and stored.count() == 100
+    for path in glob.glob(f"{tmp_path}/grouped/*/*.parquet"):
+        assert len(set(pq.ParquetFile(path).read(["made_in"])["made_in"].to_pylist())) == 1
+
+
+def test_settled_bills_are_not_searched_for_copies_again(spark, tmp_path):
+    ledger = read_ledger(spark, write_tables(str(tmp_path), **seed_tables()))
+    settled = spark.createDataFrame([(10, "a", dt.date(2024, 1, 2), 1), (10, "a", dt.date(2024, 1, 1), 1)],
+                                    "bill_id long, message_id string, pay_date date, apart_id long")
+    merged = payments.merge_settlements(ledger.bills.unionAll(ledger.bills), settled)
+    assert merged.count() == ledger.bills.count()
+    assert merged.filter("id = 10").first()["pay_date"] == dt.date(2024, 1, 1)
+    once = billing.priced_bills(merged, ledger.utilities, once=True)
+    assert sorted(once.collect()) == sorted(billing.priced_bills(merged, ledger.utilities).collect())
